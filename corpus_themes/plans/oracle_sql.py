@@ -1,0 +1,153 @@
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+
+The statements read the input tables registered as views under their own
+names and recompute each result independently of Spark, so the tests can
+compare the two.  They are plain relational restatements of the rules in the
+job docstrings: current version per file, tokeniser, TF-IDF, ontology
+matching, ranking.
+"""
+
+from __future__ import annotations
+
+# White space trimmed from report text (ASCII and Unicode spaces).
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_SHAPE = r"[a-zA-Z][a-zA-Z0-9_&-]*[a-zA-Z]"
+_VALUE = r"[A-Za-z0-9_ \t\n\r\f\x0B&-]*"
+_SEP = r"[ \t\n\x0B\f\r;,#]"
+
+
+def _base_ctes(merge: bool, docs: str = "corpus") -> str:
+    merged = (
+        "SELECT doc_id, list_reduce(ps, lambda acc, x: replace(acc, x.p, x.j), text) AS text "
+        "FROM normalized, phrase_list" if merge else "SELECT doc_id, text FROM normalized")
+    return f"""
+corpus AS (
+  SELECT doc_id, issuer_id, report_year, kind, lang, coalesce(text, '') AS text, loaded_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY doc_id
+                                     ORDER BY loaded_at DESC, text DESC NULLS LAST) AS rn
+        FROM report_texts WHERE suffix(doc_id, '.txt'))
+  WHERE rn = 1
+),
+pairs AS (
+  SELECT DISTINCT lower(topic_cd) AS topic, replace(lower(term), ' ', '_') AS term,
+         lower(term) AS phrase
+  FROM ontology_terms
+  WHERE topic_cd IS NOT NULL AND term IS NOT NULL
+    AND regexp_full_match(topic_cd, '{_VALUE}') AND regexp_full_match(term, '{_VALUE}')
+),
+stop AS (SELECT list(DISTINCT word) AS sl FROM stop_words WHERE list_name = 'english'),
+phrase_list AS (
+  SELECT coalesce(list({{'p': phrase, 'j': replace(phrase, ' ', '_')}}
+                       ORDER BY length(phrase) DESC, phrase), []) AS ps
+  FROM (SELECT DISTINCT phrase FROM pairs WHERE contains(phrase, ' '))
+),
+normalized AS (
+  SELECT doc_id, lower(regexp_replace(text, '^{_WS}+|{_WS}+$', '', 'g')) AS text FROM {docs}
+),
+merged AS ({merged}),
+stripped AS (
+  SELECT doc_id, regexp_replace(regexp_replace(regexp_replace(text, '_{{2,}}', '', 'g'),
+                 '-{{2,}}', '', 'g'), '&{{2,}}', '', 'g') AS text
+  FROM merged
+),
+pieces AS (SELECT doc_id, string_split_regex(text, '{_SEP}') AS pieces FROM stripped),
+shaped AS (
+  SELECT doc_id, list_filter(pieces, lambda w: regexp_full_match(w, '{_SHAPE}')) AS tokens
+  FROM pieces
+),
+unstopped AS (
+  SELECT doc_id, list_filter(tokens, lambda w: NOT list_contains(coalesce(sl, []), w)) AS tokens
+  FROM shaped, stop
+),
+tokens AS (
+  SELECT doc_id, list_filter(tokens, lambda w: length(w) >= 3) AS tokens FROM unstopped
+),
+tf AS (
+  SELECT doc_id, term, count(*) AS tf
+  FROM (SELECT doc_id, unnest(tokens) AS term FROM tokens)
+  GROUP BY doc_id, term
+),
+n AS (SELECT count(*) AS n FROM {docs}),
+counts AS (SELECT term, sum(tf)::BIGINT AS cf, count(*) AS df FROM tf GROUP BY term),
+vocab AS (
+  SELECT term, cf, (row_number() OVER (ORDER BY cf DESC, term) - 1)::INTEGER AS term_id
+  FROM counts
+  QUALIFY term_id < 262144
+),
+idf AS (
+  SELECT c.term, c.df, ln((n.n + 1.0) / (c.df + 1.0)) AS idf
+  FROM counts c, n WHERE c.term IN (SELECT term FROM vocab)
+),
+weights AS (
+  SELECT tf.doc_id, tf.term, tf.tf, tf.tf * idf.idf AS weight FROM tf JOIN idf USING (term)
+),
+doc_weights AS (
+  SELECT d.doc_id, coalesce(sum(w.weight), 0.0) AS total_weight
+  FROM {docs} d LEFT JOIN weights w USING (doc_id) GROUP BY d.doc_id
+),
+matches AS (
+  SELECT w.doc_id, p.topic, w.term, w.weight
+  FROM weights w JOIN (SELECT DISTINCT topic, term FROM pairs) p USING (term)
+  WHERE w.weight > 0
+),
+scores AS (SELECT doc_id, topic, sum(weight) AS weight FROM matches GROUP BY doc_id, topic),
+totals AS (SELECT topic, sum(weight) AS weight FROM scores GROUP BY topic)
+"""
+
+
+SCORING_CTES = "WITH" + _base_ctes(merge=True)
+PLAIN_CTES = "WITH" + _base_ctes(merge=False)
+
+READ_TEXT_CORPUS_SQL = SCORING_CTES + "SELECT * FROM corpus"
+NORMALIZE_ONTOLOGY_TERMS_SQL = SCORING_CTES + "SELECT * FROM pairs"
+NORMALIZE_TEXT_SQL = SCORING_CTES + "SELECT * FROM normalized"
+MERGE_PHRASES_SQL = SCORING_CTES + "SELECT * FROM merged"
+STRIP_REPEATED_CHARS_SQL = PLAIN_CTES + "SELECT * FROM stripped"
+SPLIT_TOKENS_SQL = PLAIN_CTES + "SELECT * FROM pieces"
+FILTER_WORD_SHAPE_SQL = PLAIN_CTES + "SELECT * FROM shaped"
+REMOVE_STOPWORDS_SQL = PLAIN_CTES + "SELECT * FROM unstopped"
+FILTER_MIN_LENGTH_SQL = PLAIN_CTES + "SELECT * FROM tokens"
+TOKENIZE_DOCUMENTS_SQL = PLAIN_CTES + "SELECT * FROM tokens"
+TERM_FREQUENCIES_SQL = PLAIN_CTES + "SELECT * FROM tf"
+TERM_COUNTS_SQL = PLAIN_CTES + "SELECT * FROM counts"
+TOP_VOCABULARY_SQL = SCORING_CTES + "SELECT * FROM vocab"
+INVERSE_DOCUMENT_FREQUENCY_SQL = SCORING_CTES + "SELECT * FROM idf"
+TFIDF_WEIGHTS_SQL = SCORING_CTES + "SELECT * FROM weights"
+DOCUMENT_WEIGHTS_SQL = SCORING_CTES + "SELECT * FROM doc_weights"
+MATCH_ONTOLOGY_SQL = SCORING_CTES + "SELECT * FROM matches"
+DOCUMENT_TOPIC_WEIGHTS_SQL = SCORING_CTES + "SELECT * FROM scores"
+GROUP_TOPIC_WEIGHTS_SQL = SCORING_CTES + "SELECT * FROM totals"
+
+_RANK = "row_number() OVER ({part} ORDER BY round(weight, 6) DESC, {tie})::INTEGER AS rank"
+
+RANK_GROUP_TOPICS_SQL = SCORING_CTES + (
+    f"SELECT topic, weight, {_RANK.format(part='', tie='topic')} FROM totals")
+CORPUS_TOPIC_RANKING_SQL = RANK_GROUP_TOPICS_SQL
+SHIPPED_TOPIC_TOTALS_WITHOUT_PHRASES_SQL = PLAIN_CTES + (
+    f"SELECT topic, weight, {_RANK.format(part='', tie='topic')} FROM totals")
+RANK_DOCUMENT_TOPICS_SQL = SCORING_CTES + (
+    f"SELECT doc_id, topic, weight, {_RANK.format(part='PARTITION BY doc_id', tie='topic')} "
+    "FROM scores")
+RANK_TOPIC_TERMS_SQL = SCORING_CTES + (
+    "SELECT doc_id, topic, term, weight, "
+    f"{_RANK.format(part='PARTITION BY doc_id, topic', tie='term')} FROM matches")
+
+FREQUENT_VOCABULARY_SQL = PLAIN_CTES + """
+SELECT term, cf, (row_number() OVER (ORDER BY cf DESC, term) - 1)::INTEGER AS term_id
+FROM counts WHERE cf > 1"""
+
+ENCODE_TERMS_SQL = PLAIN_CTES + """,
+fv AS (SELECT term, (row_number() OVER (ORDER BY cf DESC, term) - 1)::INTEGER AS term_id
+       FROM counts WHERE cf > 1)
+SELECT tf.doc_id, fv.term_id, tf.tf FROM tf JOIN fv USING (term)"""
+
+CORPUS_STATS_SQL = PLAIN_CTES + """
+SELECT (SELECT count(*) FROM corpus) AS n_docs,
+       (SELECT count(*) FROM counts WHERE cf > 1) AS n_terms,
+       (SELECT coalesce(sum(tf), 0) FROM tf)::BIGINT AS n_tokens"""
+
+ORACLE_SQL = {
+    name[:-4].lower(): value
+    for name, value in dict(globals()).items()
+    if name.endswith("_SQL") and isinstance(value, str)
+}
