@@ -146,6 +146,128 @@ SELECT (SELECT count(*) FROM corpus) AS n_docs,
        (SELECT count(*) FROM counts WHERE cf > 1) AS n_terms,
        (SELECT coalesce(sum(tf), 0) FROM tf)::BIGINT AS n_tokens"""
 
+
+def _ranked(part: str, tie: str = "topic") -> str:
+    return _RANK.format(part=f"PARTITION BY {part}" if part else "", tie=tie)
+
+
+TOPIC_WEIGHTS_BY_ISSUER_SQL = SCORING_CTES + f"""
+SELECT issuer_id, topic, weight, {_ranked('issuer_id')}
+FROM (SELECT c.issuer_id, s.topic, sum(s.weight) AS weight
+      FROM scores s JOIN corpus c USING (doc_id) GROUP BY ALL)"""
+
+TOPIC_WEIGHTS_BY_ISSUER_YEAR_SQL = SCORING_CTES + f"""
+SELECT issuer_id, report_year, topic, weight, n_docs, {_ranked('issuer_id, report_year')}
+FROM (SELECT c.issuer_id, c.report_year, s.topic, sum(s.weight) AS weight, count(*) AS n_docs
+      FROM scores s JOIN corpus c USING (doc_id) GROUP BY ALL)"""
+
+TOPIC_TREND_BY_YEAR_SQL = SCORING_CTES + """,
+per_topic AS (SELECT c.report_year, s.topic, sum(s.weight) AS weight, count(*) AS n_docs
+              FROM scores s JOIN corpus c USING (doc_id) GROUP BY ALL),
+per_year AS (SELECT c.report_year, sum(w.total_weight) AS yw
+             FROM doc_weights w JOIN corpus c USING (doc_id) GROUP BY ALL)
+SELECT t.report_year, t.topic, t.weight, t.n_docs,
+       CASE WHEN y.yw <> 0 THEN t.weight / y.yw END AS share
+FROM per_topic t LEFT JOIN per_year y ON t.report_year IS NOT DISTINCT FROM y.report_year"""
+
+TOPIC_YEAR_OVER_YEAR_CHANGE_SQL = SCORING_CTES + """,
+rows AS (SELECT c.issuer_id, c.report_year, s.topic, sum(s.weight) AS weight
+         FROM scores s JOIN corpus c USING (doc_id)
+         WHERE c.issuer_id IS NOT NULL AND c.report_year IS NOT NULL GROUP BY ALL)
+SELECT r.issuer_id, r.report_year, r.topic, r.weight, p.weight AS prev_weight,
+       r.weight - p.weight AS delta
+FROM rows r LEFT JOIN rows p
+  ON p.issuer_id = r.issuer_id AND p.topic = r.topic AND p.report_year = r.report_year - 1"""
+
+TOP_REPORTS_PER_TOPIC_SQL = SCORING_CTES + """
+SELECT topic, rank, doc_id, weight FROM (
+  SELECT topic, doc_id, weight,
+         row_number() OVER (PARTITION BY topic ORDER BY round(weight, 6) DESC, doc_id)::INTEGER AS rank
+  FROM scores) WHERE rank <= 10"""
+
+TOPIC_COOCCURRENCE_SQL = SCORING_CTES + """,
+n_topic AS (SELECT topic, count(*) AS n FROM scores GROUP BY topic),
+pairs2 AS (SELECT a.topic AS topic_a, b.topic AS topic_b, count(*) AS n_docs
+           FROM scores a JOIN scores b ON a.doc_id = b.doc_id AND a.topic < b.topic GROUP BY ALL)
+SELECT p.topic_a, p.topic_b, p.n_docs, p.n_docs / (na.n + nb.n - p.n_docs) AS jaccard
+FROM pairs2 p JOIN n_topic na ON na.topic = p.topic_a JOIN n_topic nb ON nb.topic = p.topic_b"""
+
+TOPIC_TERM_DRIVERS_SQL = SCORING_CTES + f"""
+SELECT topic, term, weight, n_docs, share, {_ranked('topic', 'term')}
+FROM (SELECT m.topic, m.term, sum(m.weight) AS weight, count(*) AS n_docs,
+             sum(m.weight) / any_value(t.weight) AS share
+      FROM matches m JOIN totals t USING (topic) GROUP BY m.topic, m.term)"""
+
+ONTOLOGY_TERM_COVERAGE_SQL = SCORING_CTES + """
+SELECT p.topic, p.term, coalesce(c.cf, 0)::BIGINT AS cf, coalesce(c.df, 0)::BIGINT AS df,
+       coalesce(c.df, 0) = (SELECT n FROM n) AS zero_weight
+FROM (SELECT DISTINCT topic, term FROM pairs) p LEFT JOIN counts c USING (term)"""
+
+UNMATCHED_REPORTS_SQL = SCORING_CTES + f"""
+SELECT c.doc_id, len(t.tokens)::BIGINT AS n_tokens, w.total_weight,
+       regexp_full_match(c.text, '{_WS}*') AS blank
+FROM corpus c JOIN tokens t USING (doc_id) JOIN doc_weights w USING (doc_id)
+WHERE c.doc_id NOT IN (SELECT doc_id FROM scores)"""
+
+ONTOLOGY_EXPANSION_CANDIDATES_SQL = SCORING_CTES + """,
+cand AS (SELECT doc_id, term, weight FROM weights
+         WHERE weight > 0 AND term NOT IN (SELECT term FROM pairs)),
+stats AS (SELECT s.topic, c.term, count(*) AS n_docs, sum(c.weight) AS weight
+          FROM cand c JOIN scores s USING (doc_id) GROUP BY ALL)
+SELECT topic, rank, term, n_docs, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic
+                               ORDER BY n_docs DESC, round(weight, 6) DESC, term)::INTEGER AS rank
+  FROM stats) WHERE rank <= 20"""
+
+PER_GROUP_IDF_TOPIC_WEIGHTS_SQL = SCORING_CTES + f""",
+gtf AS (SELECT c.issuer_id, tf.doc_id, tf.term, tf.tf FROM tf JOIN corpus c USING (doc_id)),
+gcounts AS (SELECT issuer_id, term, sum(tf) AS cf, count(*) AS df FROM gtf GROUP BY ALL),
+gvocab AS (SELECT * FROM gcounts
+           QUALIFY row_number() OVER (PARTITION BY issuer_id ORDER BY cf DESC, term) <= 262144),
+gn AS (SELECT issuer_id, count(*) AS n FROM corpus GROUP BY ALL),
+gidf AS (SELECT v.issuer_id, v.term, ln((gn.n + 1.0) / (v.df + 1.0)) AS idf
+         FROM gvocab v JOIN gn ON v.issuer_id IS NOT DISTINCT FROM gn.issuer_id),
+gm AS (SELECT g.issuer_id, p.topic, g.tf * i.idf AS weight
+       FROM gtf g JOIN (SELECT DISTINCT topic, term FROM pairs) p USING (term)
+       JOIN gidf i ON i.term = g.term AND i.issuer_id IS NOT DISTINCT FROM g.issuer_id
+       WHERE g.tf * i.idf > 0)
+SELECT issuer_id, topic, weight, {_ranked('issuer_id')}
+FROM (SELECT issuer_id, topic, sum(weight) AS weight FROM gm GROUP BY ALL)"""
+
+TOPIC_SHARE_OF_REPORT_SQL = SCORING_CTES + """
+SELECT s.doc_id, s.topic, s.weight, s.weight / w.total_weight AS share
+FROM scores s JOIN doc_weights w USING (doc_id)"""
+
+CORPUS_PROFILE_BY_LANGUAGE_SQL = PLAIN_CTES + """
+SELECT c.lang, count(*) AS n_docs, count(*) FILTER (WHERE len(t.tokens) = 0) AS n_empty,
+       sum(len(t.tokens))::BIGINT AS n_tokens, sum(length(c.text))::BIGINT AS n_chars
+FROM corpus c JOIN tokens t USING (doc_id) GROUP BY c.lang"""
+
+TOPIC_WEIGHTS_BY_REPORT_KIND_SQL = SCORING_CTES + f"""
+SELECT kind, topic, weight, n_docs, {_ranked('kind')}
+FROM (SELECT lower(regexp_replace(c.kind, '^{_WS}+|{_WS}+$', '', 'g')) AS kind, s.topic,
+             sum(s.weight) AS weight, count(*) AS n_docs
+      FROM scores s JOIN corpus c USING (doc_id) GROUP BY ALL)"""
+
+ISSUER_TOPIC_LEADERS_SQL = SCORING_CTES + """,
+bi AS (SELECT c.issuer_id, s.topic, sum(s.weight) AS weight
+       FROM scores s JOIN corpus c USING (doc_id) WHERE c.issuer_id IS NOT NULL GROUP BY ALL),
+it AS (SELECT c.issuer_id, sum(w.total_weight) AS total
+       FROM doc_weights w JOIN corpus c USING (doc_id) WHERE c.issuer_id IS NOT NULL GROUP BY ALL),
+sh AS (SELECT bi.topic, bi.issuer_id, bi.weight / it.total AS share FROM bi JOIN it USING (issuer_id))
+SELECT topic, rank, issuer_id, name, share FROM (
+  SELECT sh.*, i.name,
+         row_number() OVER (PARTITION BY topic ORDER BY round(share, 6) DESC, issuer_id)::INTEGER AS rank
+  FROM sh LEFT JOIN issuers i USING (issuer_id)) WHERE rank <= 10"""
+
+ISSUER_REPORT_COVERAGE_SQL = SCORING_CTES + f"""
+SELECT i.issuer_id, y.report_year::INTEGER AS report_year,
+       count(c.doc_id)::BIGINT AS n_reports,
+       count(c.doc_id) FILTER (WHERE regexp_full_match(c.text, '{_WS}*'))::BIGINT AS n_blank
+FROM issuers i CROSS JOIN range(2015, 2025) y(report_year)
+LEFT JOIN corpus c ON c.issuer_id = i.issuer_id AND c.report_year = y.report_year
+GROUP BY ALL"""
+
 ORACLE_SQL = {
     name[:-4].lower(): value
     for name, value in dict(globals()).items()
