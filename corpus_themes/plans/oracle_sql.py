@@ -268,6 +268,86 @@ FROM issuers i CROSS JOIN range(2015, 2025) y(report_year)
 LEFT JOIN corpus c ON c.issuer_id = i.issuer_id AND c.report_year = y.report_year
 GROUP BY ALL"""
 
+
+PHRASE_MERGE_CORPUS_SQL = MERGE_PHRASES_SQL
+
+READ_HTML_PAGES_SQL = """
+SELECT page_id, any_value(issuer_id) AS issuer_id, any_value(file_path) AS file_path,
+       coalesce(any_value(html), '') AS html, any_value(fetched_at) AS fetched_at
+FROM report_pages GROUP BY page_id"""
+
+VALIDATE_REPORT_TEXTS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER w AS rn,
+         first_value({'d': doc_id, 'i': issuer_id, 'y': report_year, 'k': kind, 'l': lang,
+                      't': text, 'a': loaded_at}) OVER w AS chosen
+  FROM report_texts WHERE suffix(doc_id, '.txt')
+  WINDOW w AS (PARTITION BY doc_id ORDER BY loaded_at DESC, text DESC NULLS LAST)
+)
+SELECT doc_id, loaded_at, 'not_txt' AS reason FROM report_texts WHERE NOT suffix(doc_id, '.txt')
+UNION ALL
+SELECT doc_id, loaded_at,
+       CASE WHEN {'d': doc_id, 'i': issuer_id, 'y': report_year, 'k': kind, 'l': lang,
+                  't': text, 'a': loaded_at} IS NOT DISTINCT FROM chosen
+            THEN 'repeated' ELSE 'superseded' END
+FROM ranked WHERE rn > 1"""
+
+VALIDATE_ONTOLOGY_RECORDS_SQL = f"""
+WITH tagged AS (
+  SELECT id, topic_cd, term,
+         CASE WHEN topic_cd IS NULL THEN 'missing_topic'
+              WHEN term IS NULL THEN 'missing_term'
+              WHEN NOT (regexp_full_match(topic_cd, '{_VALUE}')
+                        AND regexp_full_match(term, '{_VALUE}')) THEN 'bad_characters'
+         END AS reason
+  FROM ontology_terms
+)
+SELECT id, topic_cd, term, reason FROM tagged WHERE reason IS NOT NULL
+UNION ALL
+SELECT id, topic_cd, term, 'duplicate' FROM (
+  SELECT *, row_number() OVER (PARTITION BY lower(topic_cd), lower(term) ORDER BY id) AS rn
+  FROM tagged WHERE reason IS NULL) WHERE rn > 1"""
+
+INCREMENTAL_CORPUS_MERGE_SQL = SCORING_CTES + f""",
+ch AS (SELECT DISTINCT change_id, doc_id, changed_at,
+              lower(regexp_replace(op, '^{_WS}+|{_WS}+$', '', 'g')) AS op
+       FROM report_changes),
+decide AS (SELECT doc_id, op FROM ch WHERE op IN ('upsert', 'delete')
+           QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT doc_id, issuer_id, text, loaded_at FROM corpus
+WHERE doc_id NOT IN (SELECT doc_id FROM decide WHERE op = 'delete')"""
+
+_FILE_PAIRS = f"""
+objs AS (
+  SELECT file_id, file_name, uploaded_at, unnest(regexp_extract_all(body, '\\{{[^{{}}]*\\}}')) AS j
+  FROM ontology_files
+),
+recs AS (
+  SELECT file_id, file_name, uploaded_at,
+         json_extract_string(j, '$.topic_cd') AS topic_cd, json_extract_string(j, '$.term') AS term
+  FROM objs WHERE json_valid(j)
+),
+fpairs AS (
+  SELECT DISTINCT file_name, lower(topic_cd) AS topic, replace(lower(term), ' ', '_') AS term,
+         lower(term) AS phrase
+  FROM recs
+  WHERE topic_cd IS NOT NULL AND term IS NOT NULL
+    AND regexp_full_match(topic_cd, '{_VALUE}') AND regexp_full_match(term, '{_VALUE}')
+)"""
+
+READ_ONTOLOGY_FILES_SQL = "WITH" + _FILE_PAIRS + "SELECT * FROM fpairs"
+
+ONTOLOGY_VERSION_DIFF_SQL = "WITH" + _FILE_PAIRS + """,
+ord AS (SELECT file_name, lag(file_name) OVER (ORDER BY uploaded_at, file_id) AS prev_name
+        FROM ontology_files),
+cur AS (SELECT DISTINCT file_name, topic, term FROM fpairs),
+prev AS (SELECT o.file_name, c.topic, c.term FROM ord o JOIN cur c ON c.file_name = o.prev_name)
+(SELECT file_name, topic, term, 'added' AS change FROM cur
+ EXCEPT SELECT file_name, topic, term, 'added' FROM prev)
+UNION ALL
+(SELECT file_name, topic, term, 'removed' FROM prev
+ EXCEPT SELECT file_name, topic, term, 'removed' FROM cur)"""
+
 ORACLE_SQL = {
     name[:-4].lower(): value
     for name, value in dict(globals()).items()

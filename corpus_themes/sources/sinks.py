@@ -50,3 +50,57 @@ def assert_unique(df: DataFrame, key: str) -> None:
     if clashes:
         names = ", ".join(str(r[key]) for r in clashes)
         raise ValueError(f"repeated {key}: {names}")
+
+
+def _file_system(folder: str):
+    from pyarrow import fs as pafs
+
+    return pafs.FileSystem.from_uri(folder)
+
+
+def write_text_files(docs: DataFrame, folder: str) -> None:
+    """Write one UTF-8 file per ``(file_name, text)`` row into ``folder``.
+
+    Fails before writing anything when two rows share a file name.  Every
+    task writes its own rows straight to the shared folder, so no text passes
+    through the driver; rewriting a file replaces it, so reruns are safe.
+    """
+    assert_unique(docs, "file_name")
+    filesystem, base = _file_system(folder)
+    filesystem.create_dir(base, recursive=True)
+
+    def write_batches(batches):
+        import pandas as pd
+
+        fs_, root = _file_system(folder)
+        for pdf in batches:
+            sizes = []
+            for name, text in zip(pdf["file_name"], pdf["text"]):
+                payload = (text or "").encode("utf-8")
+                with fs_.open_output_stream(f"{root}/{name}") as out:
+                    out.write(payload)
+                sizes.append(len(payload))
+            yield pd.DataFrame({"file_name": pdf["file_name"], "n_bytes": sizes})
+
+    written = docs.select("file_name", "text").mapInPandas(
+        write_batches, "file_name string, n_bytes long")
+    written.write.format("noop").mode("overwrite").save()
+
+
+def read_text_files(names: DataFrame, folder: str) -> DataFrame:
+    """Read the named files of ``folder`` back as ``(file_name, text)``.
+
+    Empty files are returned too (Spark's file readers skip them).
+    """
+    def read_batches(batches):
+        import pandas as pd
+
+        fs_, root = _file_system(folder)
+        for pdf in batches:
+            texts = []
+            for name in pdf["file_name"]:
+                with fs_.open_input_stream(f"{root}/{name}") as src:
+                    texts.append(src.read().decode("utf-8"))
+            yield pd.DataFrame({"file_name": pdf["file_name"], "text": texts})
+
+    return names.select("file_name").mapInPandas(read_batches, "file_name string, text string")
