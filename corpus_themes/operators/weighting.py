@@ -54,13 +54,24 @@ def top_vocabulary(counts: DataFrame, max_size: int = DEFAULT_MAX_VOCABULARY) ->
             .select("term", "cf", F.col("term_id").cast("int").alias("term_id")))
 
 
+def vocabulary_filter(counts: DataFrame, max_size: int = DEFAULT_MAX_VOCABULARY) -> DataFrame | None:
+    """The capped vocabulary's terms, or ``None`` when the cap cannot bind.
+
+    Counting the distinct terms is one cheap aggregate; only a corpus with
+    more terms than ``max_size`` pays for the global frequency ranking.
+    """
+    if counts.count() <= max_size:
+        return None
+    return top_vocabulary(counts, max_size).select("term")
+
+
 def frequent_vocabulary(counts: DataFrame, min_count: int = 2) -> DataFrame:
     """Terms with ``cf >= min_count``, numbered from 0 by ``cf`` desc, term asc."""
     numbered = _number_terms(counts.where(F.col("cf") >= min_count))
     return numbered.select("term", "cf", F.col("term_id").cast("int").alias("term_id"))
 
 
-def inverse_document_frequency(counts: DataFrame, vocabulary: DataFrame,
+def inverse_document_frequency(counts: DataFrame, vocabulary: DataFrame | None,
                                n_docs: Column, min_doc_freq: int = 1) -> DataFrame:
     """``(term, df, idf)`` for each vocabulary term.
 
@@ -69,8 +80,10 @@ def inverse_document_frequency(counts: DataFrame, vocabulary: DataFrame,
     """
     n = n_docs.cast("double")
     idf = F.log((n + F.lit(1.0)) / (F.col("df").cast("double") + F.lit(1.0)))
+    if vocabulary is not None:
+        counts = counts.join(vocabulary.select("term"), "term", "left_semi")
     return (
-        counts.join(vocabulary.select("term"), "term", "left_semi")
+        counts
         .select("term", "df",
                 F.when(F.col("df") >= min_doc_freq, idf).otherwise(F.lit(0.0)).alias("idf"))
     )

@@ -81,7 +81,8 @@ class TopicScoring:
 
     @cached_property
     def idf(self) -> DataFrame:
-        return W.inverse_document_frequency(self.counts, self.vocabulary, self.n_docs)
+        in_vocabulary = W.vocabulary_filter(self.counts, self.max_vocabulary)
+        return W.inverse_document_frequency(self.counts, in_vocabulary, self.n_docs)
 
     @cached_property
     def weights(self) -> DataFrame:
