@@ -348,6 +348,25 @@ UNION ALL
 (SELECT file_name, topic, term, 'removed' FROM prev
  EXCEPT SELECT file_name, topic, term, 'removed' FROM cur)"""
 
+STREAM_CHANGE_LAG_MONITOR_SQL = """
+WITH c AS (SELECT DISTINCT * FROM report_changes)
+SELECT arrived_at::DATE AS day, count(*) AS n_changes,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(changed_at) > 86400000000) AS n_late,
+       max(trunc((epoch_us(arrived_at) - epoch_us(changed_at)) / 1000000.0))::BIGINT AS max_lag_s
+FROM c GROUP BY ALL"""
+
+STREAM_TOPIC_MENTIONS_DAILY_SQL = """WITH rowsx AS (
+  SELECT row_number() OVER () AS doc_id, coalesce(text, '') AS text, loaded_at
+  FROM (SELECT DISTINCT * FROM report_texts WHERE suffix(doc_id, '.txt'))
+),""" + _base_ctes(merge=True, docs="rowsx") + """,
+mention AS (
+  SELECT t.doc_id, p.topic, count(*) AS n
+  FROM (SELECT doc_id, unnest(tokens) AS term FROM tokens) t
+  JOIN (SELECT DISTINCT topic, term FROM pairs) p USING (term) GROUP BY ALL
+)
+SELECT r.loaded_at::DATE AS day, m.topic, sum(m.n)::BIGINT AS mentions, count(*) AS n_docs
+FROM mention m JOIN rowsx r USING (doc_id) GROUP BY ALL"""
+
 ORACLE_SQL = {
     name[:-4].lower(): value
     for name, value in dict(globals()).items()

@@ -22,3 +22,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet`` as a file stream with its schema.
+
+    New Parquet files of that name pattern in the folder arrive as new
+    micro-batches; progress is tracked by the query's checkpoint.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option(
+        "pathGlobFilter", f"{name}*.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(tables_dir)
