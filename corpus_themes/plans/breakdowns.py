@@ -270,3 +270,19 @@ def approx_topic_score_quantiles(spark: SparkSession, tables_dir: str,
         "topic",
         F.posexplode("values").alias("i", "weight")).select(
         "topic", F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), "weight")
+
+
+def topic_weights_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic totals per issuer sector (corpus-wide IDF), ranked within the sector.
+
+    Reports whose issuer is unknown or missing from the directory form the
+    null sector.  The issuer directory is small and broadcast after a size
+    check.
+    """
+    sectors = bounded_broadcast(
+        read_table(spark, tables_dir, "issuers").select("issuer_id", "sector").dropDuplicates(["issuer_id"]),
+        ISSUER_BROADCAST_LIMIT)
+    scored = scores_with(spark, tables_dir, "issuer_id").join(sectors, "issuer_id", "left")
+    totals = scored.groupBy("sector", "topic").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("n_docs"))
+    return rank_by_weight(totals, ["sector"]).select("sector", "topic", "weight", "n_docs", "rank")

@@ -367,6 +367,17 @@ mention AS (
 SELECT r.loaded_at::DATE AS day, m.topic, sum(m.n)::BIGINT AS mentions, count(*) AS n_docs
 FROM mention m JOIN rowsx r USING (doc_id) GROUP BY ALL"""
 
+PHRASE_HITS_SQL = SCORING_CTES + """
+SELECT DISTINCT n.doc_id, p.topic, p.phrase FROM normalized n JOIN pairs p ON contains(n.text, p.phrase)"""
+
+TOPIC_WEIGHTS_BY_SECTOR_SQL = SCORING_CTES + f"""
+SELECT sector, topic, weight, n_docs, {_ranked('sector')}
+FROM (SELECT i.sector, s.topic, sum(s.weight) AS weight, count(*) AS n_docs
+      FROM scores s JOIN corpus c USING (doc_id)
+      LEFT JOIN (SELECT issuer_id, any_value(sector) AS sector FROM issuers GROUP BY issuer_id) i
+        ON i.issuer_id = c.issuer_id
+      GROUP BY ALL)"""
+
 ORACLE_SQL = {
     name[:-4].lower(): value
     for name, value in dict(globals()).items()

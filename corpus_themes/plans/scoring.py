@@ -19,7 +19,9 @@ from corpus_themes.functions import text as T
 from corpus_themes.operators import scoring as S
 from corpus_themes.operators import weighting as W
 from corpus_themes.sources.corpus import read_text_corpus
-from corpus_themes.sources.ontology import normalize_ontology_terms, phrase_list, stop_word_list
+from corpus_themes.sources.ontology import (
+    normalize_ontology_terms, phrase_list, stop_word_list, topic_phrases,
+)
 from corpus_themes.sources.tables import read_table
 
 
@@ -279,3 +281,20 @@ def analyze_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shipped_topic_totals_without_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus topic ranking with phrases never merged (multi-word terms rarely match)."""
     return plain_tokens(spark, tables_dir).ranking
+
+
+def phrase_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ontology entries occur in which documents, as plain substrings.
+
+    The bounded list of ``(topic, phrase)`` entries is a literal array
+    filtered per document, so each document is scanned where it lies and no
+    join pairs documents with entries.
+    """
+    entries = topic_phrases(load_pairs(spark, tables_dir))
+    if not entries:
+        return spark.createDataFrame([], "doc_id string, topic string, phrase string")
+    literal = F.array(*[F.struct(F.lit(t).alias("topic"), F.lit(p).alias("phrase")) for t, p in entries])
+    norm = plain_tokens(spark, tables_dir).normalized
+    hits = norm.select("doc_id", F.explode(F.filter(literal, lambda e: F.col("text").contains(e["phrase"])))
+                       .alias("e"))
+    return hits.select("doc_id", F.col("e.topic").alias("topic"), F.col("e.phrase").alias("phrase"))

@@ -109,3 +109,9 @@ def phrase_list(pairs: DataFrame) -> list[tuple[str, str]]:
         "phrase list")
     phrases = sorted((r["phrase"] for r in rows), key=lambda p: (-len(p), p.encode("utf-8")))
     return [(p, p.replace(" ", "_")) for p in phrases]
+
+
+def topic_phrases(pairs: DataFrame) -> list[tuple[str, str]]:
+    """Distinct ``(topic, phrase)`` entries of an ontology (bounded side data)."""
+    rows = _bounded_collect(pairs.select("topic", "phrase").distinct(), "ontology")
+    return sorted((r["topic"], r["phrase"]) for r in rows)
