@@ -20,6 +20,17 @@ DEFAULT_MAX_VOCABULARY = 262_144
 BROADCAST_VOCABULARY_LIMIT = 2_000_000
 
 
+def explode_tokens(tokens: DataFrame, tokens_col: str = "tokens", *keep: str) -> DataFrame:
+    """One row per token occurrence: ``(*keep, term)``.
+
+    ``explode_outer`` plus a null filter is used on purpose: a plain
+    ``explode`` makes the optimizer add a ``size(tokens) > 0`` filter below
+    the projection, which would run the whole tokeniser twice per document.
+    """
+    return (tokens.select(*keep, F.explode_outer(tokens_col).alias("term"))
+            .where(F.col("term").isNotNull()))
+
+
 def term_frequencies(tokens: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """``(doc_id, term, tf)`` for every distinct token of every document.
 
@@ -27,7 +38,7 @@ def term_frequencies(tokens: DataFrame, tokens_col: str = "tokens") -> DataFrame
     yields one row per (document, term) before anything is shuffled.
     """
     return (
-        tokens.select("doc_id", F.explode(tokens_col).alias("term"))
+        explode_tokens(tokens, tokens_col, "doc_id")
         .groupBy("doc_id", "term")
         .agg(F.count("*").alias("tf"))
     )

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_themes.operators import sketches as K
+from corpus_themes.operators.weighting import explode_tokens
 from corpus_themes.plans.scoring import plain_tokens, scoring_for
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct scored terms (HyperLogLog++, ~1% error)."""
     tokens = scoring_for(spark, tables_dir).tokens
-    return tokens.select(F.explode("tokens").alias("term")).agg(
+    return explode_tokens(tokens).agg(
         F.approx_count_distinct("term", rsd).cast("double").alias("n_terms"))
 
 
@@ -31,7 +32,7 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, n: int = 100,
     so no listed term is far below the 1% line.
     """
     tokens = plain_tokens(spark, tables_dir).tokens
-    terms = tokens.select(F.explode("tokens").alias("term"))
+    terms = explode_tokens(tokens)
     total = terms.select(F.count("*")).scalar()
     summary = K.heavy_hitter_summary(terms, counters)
     floor = total / F.lit(100.0) - total / F.lit(float(counters))

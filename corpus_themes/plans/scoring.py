@@ -295,6 +295,6 @@ def phrase_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], "doc_id string, topic string, phrase string")
     literal = F.array(*[F.struct(F.lit(t).alias("topic"), F.lit(p).alias("phrase")) for t, p in entries])
     norm = plain_tokens(spark, tables_dir).normalized
-    hits = norm.select("doc_id", F.explode(F.filter(literal, lambda e: F.col("text").contains(e["phrase"])))
-                       .alias("e"))
+    found = F.filter(literal, lambda e: F.col("text").contains(e["phrase"]))
+    hits = norm.select("doc_id", F.explode_outer(found).alias("e")).where(F.col("e").isNotNull())
     return hits.select("doc_id", F.col("e.topic").alias("topic"), F.col("e.phrase").alias("phrase"))

@@ -58,12 +58,18 @@ def ontology_file_records(ontology_files: DataFrame) -> DataFrame:
     ``(file_id, file_name, uploaded_at, record_no, topic_cd, term)``.
     """
     objects = F.regexp_extract_all(F.col("body"), F.lit(r"\{[^{}]*\}"), 0)
+    def string_field(name: str) -> F.Column:
+        # JSON parsing would turn a number into text; only quoted values count.
+        quoted = F.col("json").rlike(f'"{name}"\\s*:\\s*"')
+        return F.when(quoted, F.col(f"r.{name}")).alias(name)
+
     return (
         ontology_files.select("file_id", "file_name", "uploaded_at",
                               F.posexplode(objects).alias("record_no", "json"))
-        .select("file_id", "file_name", "uploaded_at", "record_no",
+        .select("file_id", "file_name", "uploaded_at", "record_no", "json",
                 F.from_json("json", _RECORD).alias("r"))
-        .select("file_id", "file_name", "uploaded_at", "record_no", "r.topic_cd", "r.term")
+        .select("file_id", "file_name", "uploaded_at", "record_no",
+                string_field("topic_cd"), string_field("term"))
     )
 
 

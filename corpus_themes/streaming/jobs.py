@@ -209,8 +209,9 @@ def start_topic_mentions_daily(spark: SparkSession, tables_dir: str, available_n
     mentions = F.flatten(F.transform(tokens, lambda t: F.coalesce(
         F.element_at(lookup, t), F.array().cast("array<string>"))))
     per_row = distinct.select(F.to_date("loaded_at").alias("day"), mentions.alias("m")).select(
-        "day", F.explode(F.transform(F.array_distinct("m"), lambda k: F.struct(
-            k.alias("topic"), F.size(F.filter("m", lambda x: x == k)).alias("n")))).alias("x"))
+        "day", F.explode_outer(F.transform(F.array_distinct("m"), lambda k: F.struct(
+            k.alias("topic"), F.size(F.filter("m", lambda x: x == k)).alias("n")))).alias("x")
+    ).where(F.col("x").isNotNull())
     daily = per_row.groupBy("day", F.col("x.topic").alias("topic")).agg(
         F.sum("x.n").cast("long").alias("mentions"), F.count("*").alias("n_docs"))
 

@@ -179,3 +179,12 @@ def test_planted_topics_are_recovered(spark):
     mixture = M.topic_mixture(model, features, 2).groupBy("doc_id").agg(F.sum("weight").alias("s"))
     assert all(math.isclose(r.s, 1.0, abs_tol=1e-6) for r in mixture.collect())
     assert mixture.count() == len(docs)
+
+
+def test_ontology_values_must_be_strings(spark):
+    # Made-up upload with a numeric term and a null topic.
+    body = ('{"topic_cd": "A", "term": 5}\n{"topic_cd": null, "term": "x"}\n'
+            '{"topic_cd": "B", "term": "ok"}')
+    files = spark.createDataFrame([(1, "f.json", body)], "file_id long, file_name string, body string")
+    got = read_ontology_files(files.withColumn("uploaded_at", F.current_timestamp())).collect()
+    assert [(r.topic, r.term) for r in got] == [("b", "ok")]

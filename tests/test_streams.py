@@ -23,3 +23,37 @@ def test_stream_equals_batch(spark, sf, stream_job, batch_job):
     # A second run finds nothing new in the checkpoint and changes nothing.
     again = stream_job(spark, tables).collect()
     assert canon_rows(again) == canon_rows(want)
+
+
+def _split_copy(src: str, dst_first: str, dst_full: str, table: str, order_col: str):
+    """Copy the small tables, and ``table`` split in two files by ``order_col``."""
+    import shutil
+    from pathlib import Path
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    for d in (dst_first, dst_full):
+        Path(d).mkdir(parents=True, exist_ok=True)
+        for name in ("stop_words", "ontology_terms", "issuers"):
+            shutil.copy(f"{src}/{name}.parquet", f"{d}/{name}.parquet")
+    data = pq.read_table(f"{src}/{table}.parquet")
+    pq.write_table(data, f"{dst_full}/{table}.parquet")
+    ordered = data.take(pc.sort_indices(data, sort_keys=[(order_col, "ascending")]))
+    half = ordered.num_rows // 2
+    pq.write_table(ordered.slice(0, half), f"{dst_first}/{table}.parquet")
+    return ordered.slice(half)
+
+
+def test_streams_resume_after_new_files(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    src = data_dir("odd")
+    first, full = str(tmp_path / "first"), str(tmp_path / "full")
+    rest = _split_copy(src, first, full, "report_texts", "loaded_at")
+    part = ST.stream_term_counts(spark, first).collect()
+    assert canon_rows(part) == canon_rows(scoring.term_counts(spark, first).collect())
+    pq.write_table(rest, f"{first}/report_texts_2.parquet")
+    got = ST.stream_term_counts(spark, first).collect()
+    want = scoring.term_counts(spark, full).collect()
+    assert canon_rows(got) == canon_rows(want), diff(got, want)
