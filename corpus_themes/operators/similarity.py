@@ -21,11 +21,18 @@ DEFAULT_BANDS = 16
 DEFAULT_ROWS = 4
 
 
-def minhash_signature(tokens: Column, n_hashes: int) -> Column:
-    """``n_hashes`` minima of seeded 64-bit hashes over a non-empty token set."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(n_hashes - 1)),
-        lambda i: F.array_min(F.transform(tokens, lambda t: F.xxhash64(t, i))))
+def minhash_signatures(pairs: DataFrame, n_hashes: int) -> DataFrame:
+    """``(doc_id, sig)``: ``n_hashes`` minima of seeded 64-bit hashes per document.
+
+    Works on the long ``(doc_id, term)`` table: one generated projection
+    computes every seeded hash and one hash aggregation takes the minima, so
+    the hashing stays in compiled code and needs no shuffle when the table is
+    already partitioned by document.
+    """
+    hashed = pairs.select("doc_id", *[F.xxhash64("term", F.lit(i)).alias(f"h{i}")
+                                      for i in range(n_hashes)])
+    minima = hashed.groupBy("doc_id").agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(n_hashes)])
+    return minima.select("doc_id", F.array(*[f"h{i}" for i in range(n_hashes)]).alias("sig"))
 
 
 def set_groups(sets: DataFrame) -> DataFrame:
@@ -42,12 +49,13 @@ def set_groups(sets: DataFrame) -> DataFrame:
 def candidate_pairs(sets: DataFrame, bands: int = DEFAULT_BANDS,
                     rows: int = DEFAULT_ROWS) -> DataFrame:
     """``(doc_a, doc_b)`` with ``doc_a < doc_b`` sharing at least one band bucket."""
-    signed = sets.select("doc_id", minhash_signature(F.col("tokens"), bands * rows).alias("sig"))
+    pairs = (sets.select("doc_id", F.explode_outer("tokens").alias("term"))
+             .where(F.col("term").isNotNull()))
+    signed = minhash_signatures(pairs, bands * rows)
     banded = signed.select(
         "doc_id",
-        F.posexplode(F.transform(
-            F.sequence(F.lit(0), F.lit(bands - 1)),
-            lambda j: F.xxhash64(F.slice("sig", j * rows + 1, rows)))).alias("band", "bucket"))
+        F.posexplode(F.array(*[F.xxhash64(F.slice("sig", j * rows + 1, rows)) for j in range(bands)]))
+        .alias("band", "bucket"))
     a, b = banded.alias("a"), banded.alias("b")
     return (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
                    & (F.col("a.doc_id") < F.col("b.doc_id")))

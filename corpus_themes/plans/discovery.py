@@ -180,7 +180,7 @@ def lda_ontology_alignment(spark: SparkSession, tables_dir: str, seed: int = 42)
 
 
 def lda_score_new_reports(spark: SparkSession, tables_dir: str,
-                          cutoff: dt.datetime = dt.datetime(2024, 7, 1),
+                          cutoff: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc),
                           seed: int = 42, k: int = M.DEFAULT_TOPICS) -> DataFrame:
     """Fit on reports loaded before ``cutoff``; infer mixtures of the later ones.
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from corpus_themes.functions.numbers import format_g12
 from corpus_themes.operators.indexing import dense_index
-from corpus_themes.operators.ranking import rank_by_weight
 from corpus_themes.plans.scoring import scoring_for
 from corpus_themes.session import output_path
 from corpus_themes.sources.sinks import read_analysis, write_analysis, write_lines, write_table
@@ -20,11 +19,6 @@ from corpus_themes.sources.sinks import read_analysis, write_analysis, write_lin
 TAB = "\t"
 
 
-def _number_lines(keyed: DataFrame, keys: list[str]) -> DataFrame:
-    numbered = dense_index(keyed, [F.col(k).asc() for k in keys], "seq", start=1)
-    return numbered.select("seq", "line")
-
-
 def report_group_lines(ranking: DataFrame) -> DataFrame:
     """``{topic}\\t{weight}`` per topic, ``seq`` = rank."""
     return ranking.select(
@@ -32,29 +26,37 @@ def report_group_lines(ranking: DataFrame) -> DataFrame:
         F.concat_ws(TAB, "topic", format_g12("weight")).alias("line"))
 
 
+def _ranked_topics(analysis_col: str = "topic_weights") -> F.Column:
+    """The (topic, weight) entries of a document, heaviest first, ties by topic."""
+    keyed = F.transform(F.map_entries(analysis_col), lambda e: F.struct(
+        (-F.round(e["value"], 6)).alias("k"), e["key"].alias("topic"), e["value"].alias("weight")))
+    return F.sort_array(keyed)
+
+
 def _document_lines(analysis: DataFrame, with_terms: bool) -> DataFrame:
-    matched = analysis.where(F.size("topic_weights") > 0)
-    header = matched.select(
-        "doc_id", F.lit(0).alias("k1"), F.lit(0).alias("k2"),
-        F.concat_ws(TAB, "doc_id", format_g12("total_weight")).alias("line"))
-    topics = rank_by_weight(
-        matched.select("doc_id", F.explode("topic_weights").alias("topic", "weight")),
-        ["doc_id"], tie_col="topic")
-    topic_lines = topics.select(
-        "doc_id", F.col("rank").alias("k1"), F.lit(0).alias("k2"),
-        F.concat(F.lit(TAB), F.col("topic"), F.lit(TAB), format_g12("weight")).alias("line"))
-    parts = header.unionByName(topic_lines)
-    if with_terms:
-        terms = (
-            matched.select("doc_id", F.explode("topic_terms").alias("topic", "terms"))
-            .join(topics.select("doc_id", "topic", "rank"), ["doc_id", "topic"])
-            .select("doc_id", "rank", F.posexplode("terms").alias("pos", "t")))
-        term_lines = terms.select(
-            "doc_id", F.col("rank").alias("k1"), (F.col("pos") + 1).alias("k2"),
-            F.concat(F.lit(TAB + TAB), F.col("t.term"), F.lit(TAB), format_g12("t.weight"))
-            .alias("line"))
-        parts = parts.unionByName(term_lines)
-    return _number_lines(parts, ["doc_id", "k1", "k2"])
+    """Each matched document's lines as one ordered array, then numbered.
+
+    Only one row per document goes through the distributed numbering (which
+    reserves as many numbers as the document has lines); the arrays are
+    exploded afterwards, so the report is never sorted line by line.
+    """
+    header = F.concat_ws(TAB, "doc_id", format_g12("total_weight"))
+
+    def topic_block(x):
+        line = F.concat(F.lit(TAB), x["topic"], F.lit(TAB), format_g12(x["weight"]))
+        if not with_terms:
+            return F.array(line)
+        terms = F.transform(F.element_at(F.col("topic_terms"), x["topic"]), lambda t: F.concat(
+            F.lit(TAB + TAB), t["term"], F.lit(TAB), format_g12(t["weight"])))
+        return F.concat(F.array(line), terms)
+
+    lines = F.concat(F.array(header), F.flatten(F.transform(_ranked_topics(), topic_block)))
+    per_doc = (analysis.where(F.size("topic_weights") > 0)
+               .select("doc_id", lines.alias("lines"))
+               .withColumn("n_lines", F.size("lines")))
+    numbered = dense_index(per_doc, [F.col("doc_id").asc()], "first_seq", start=1, size_col="n_lines")
+    exploded = numbered.select("first_seq", F.posexplode("lines").alias("pos", "line"))
+    return exploded.select((F.col("first_seq") + F.col("pos")).cast("long").alias("seq"), "line")
 
 
 def report_document_lines(analysis: DataFrame) -> DataFrame:
