@@ -286,3 +286,28 @@ def topic_weights_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = scored.groupBy("sector", "topic").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("n_docs"))
     return rank_by_weight(totals, ["sector"]).select("sector", "topic", "weight", "n_docs", "rank")
+
+
+def topic_weights_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic totals per issuer country (corpus-wide IDF), ranked within the country.
+
+    Unknown issuers and issuers without a country form the null country.
+    """
+    countries = bounded_broadcast(
+        read_table(spark, tables_dir, "issuers").select("issuer_id", "country").dropDuplicates(["issuer_id"]),
+        ISSUER_BROADCAST_LIMIT)
+    scored = scores_with(spark, tables_dir, "issuer_id").join(countries, "issuer_id", "left")
+    totals = scored.groupBy("country", "topic").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("n_docs"))
+    return rank_by_weight(totals, ["country"]).select("country", "topic", "weight", "n_docs", "rank")
+
+
+def topic_term_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic, term and report year: summed matched weight and matched documents.
+
+    Shows which terms drive a topic's rise or fall; null years form their own rows.
+    """
+    sc = scoring_for(spark, tables_dir)
+    dated = sc.matches.join(sc.corpus.select("doc_id", "report_year"), "doc_id")
+    return dated.groupBy("topic", "term", "report_year").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("n_docs"))

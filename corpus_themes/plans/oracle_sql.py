@@ -378,6 +378,18 @@ FROM (SELECT i.sector, s.topic, sum(s.weight) AS weight, count(*) AS n_docs
         ON i.issuer_id = c.issuer_id
       GROUP BY ALL)"""
 
+TOPIC_WEIGHTS_BY_COUNTRY_SQL = SCORING_CTES + f"""
+SELECT country, topic, weight, n_docs, {_ranked('country')}
+FROM (SELECT i.country, s.topic, sum(s.weight) AS weight, count(*) AS n_docs
+      FROM scores s JOIN corpus c USING (doc_id)
+      LEFT JOIN (SELECT issuer_id, any_value(country) AS country FROM issuers GROUP BY issuer_id) i
+        ON i.issuer_id = c.issuer_id
+      GROUP BY ALL)"""
+
+TOPIC_TERM_TREND_BY_YEAR_SQL = SCORING_CTES + """
+SELECT m.topic, m.term, c.report_year, sum(m.weight) AS weight, count(*) AS n_docs
+FROM matches m JOIN corpus c USING (doc_id) GROUP BY ALL"""
+
 ORACLE_SQL = {
     name[:-4].lower(): value
     for name, value in dict(globals()).items()
