@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
-from corpus_themes.functions.text import HAS_ASCII_LETTER, UNICODE_SPACE_CLASS
+from corpus_themes.functions.text import HAS_ASCII_LETTER, trim_unicode
 
 # Elements whose content is never shown.
 HIDDEN_ELEMENTS = ("script", "style", "title")
@@ -102,7 +102,7 @@ def is_visible(node: Column) -> Column:
 def clean_node_text(text: Column) -> Column:
     """Line feeds and no-break spaces to spaces, strip, drop digits and parentheses."""
     spaced = F.regexp_replace(text, "[\\n\\x{A0}]", " ")
-    stripped = F.regexp_replace(spaced, f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$", "")
+    stripped = trim_unicode(spaced)
     return F.regexp_replace(F.regexp_replace(stripped, "[0-9]", ""), "[()]", "")
 
 

@@ -12,14 +12,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that count as white space when text is trimmed: the ASCII
-# controls \t \n \v \f \r and \x1c-\x1f, the space, NEL (\x85), the no-break
-# space (\xa0) and the Unicode space separators, line and paragraph separators.
-UNICODE_SPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
-)
-
 # Separators between raw pieces: ASCII white space and ';', ',' and '#'.
 # The no-break space is deliberately not a separator.
 TOKEN_SEPARATORS = "[ \\t\\n\\x0B\\f\\r;,#]"
@@ -39,10 +31,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters that count as white space when text is trimmed: the ASCII
+# controls \t \n \v \f \r and \x1c-\x1f, the space, NEL (\x85), the no-break
+# space (\xa0) and the Unicode space separators, line and paragraph separators.
+UNICODE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def trim_unicode(text: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; inner spacing stays."""
-    pattern = f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$"
-    return F.regexp_replace(_col(text), pattern, "")
+    """Remove leading and trailing Unicode white space; inner spacing stays.
+
+    A character-set trim: native string code, no regular expression.
+    """
+    return F.trim(_col(text), F.lit(UNICODE_SPACE_CHARS))
 
 
 def normalize_text(text: Column | str) -> Column:
@@ -52,7 +56,7 @@ def normalize_text(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True when the text has no character other than Unicode white space."""
-    return F.coalesce(_col(text), F.lit("")).rlike(f"^{UNICODE_SPACE_CLASS}*$")
+    return trim_unicode(F.coalesce(_col(text), F.lit(""))) == F.lit("")
 
 
 def strip_repeated_chars(text: Column | str) -> Column:
@@ -107,11 +111,28 @@ def merge_phrases(text: Column | str, phrases: list[tuple[str, str]]) -> Column:
     return F.aggregate(pairs, _col(text), lambda acc, x: F.replace(acc, x["phrase"], x["joined"]))
 
 
+def word_pieces(text: Column | str, min_length: int = 3) -> Column:
+    """Word-shaped pieces of at least ``min_length`` characters, in order.
+
+    Equivalent to splitting at the separators and keeping the word-shaped,
+    long-enough pieces, but done by one regular-expression scan: a match must
+    start right after a separator (or at the start) and end right before one
+    (or at the end), so it always covers a whole piece.
+    """
+    inner = max(min_length, 2) - 2
+    sep = TOKEN_SEPARATORS
+    pattern = f"(?<=^|{sep})[a-zA-Z][a-zA-Z0-9_&\\-]{{{inner},}}[a-zA-Z](?={sep}|$)"
+    return F.regexp_extract_all(_col(text), F.lit(pattern), 0)
+
+
 def tokens_from_normalized(text: Column | str, stop_words: Iterable[str],
                            min_length: int = 3) -> Column:
-    """Steps 2-6 of the tokeniser over already normalised text."""
-    pieces = split_pieces(strip_repeated_chars(text))
-    return keep_min_length(drop_stopwords(keep_word_shaped(pieces), stop_words), min_length)
+    """Steps 2-6 of the tokeniser over already normalised text.
+
+    Runs of repeated characters are stripped, then word-shaped pieces of at
+    least ``min_length`` characters are extracted and stop words dropped.
+    """
+    return drop_stopwords(word_pieces(strip_repeated_chars(text), min_length), stop_words)
 
 
 def tokenize(text: Column | str, stop_words: Iterable[str], min_length: int = 3) -> Column:

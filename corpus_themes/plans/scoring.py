@@ -123,7 +123,7 @@ def load_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize_ontology_terms(read_table(spark, tables_dir, "ontology_terms"))
+    return normalize_ontology_terms(read_table(spark, tables_dir, "ontology_terms"), cache=True)
 
 
 def load_stop_words(spark: SparkSession, tables_dir: str, list_name: str = "english") -> list[str]:

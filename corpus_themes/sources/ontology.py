@@ -7,6 +7,7 @@ merged in the text survives tokenisation as one token.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -44,9 +45,14 @@ def normalize_pairs(records: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame
     )
 
 
-def normalize_ontology_terms(ontology_terms: DataFrame) -> DataFrame:
-    """The ontology pairs used for matching: distinct ``(topic, term, phrase)``."""
-    return normalize_pairs(ontology_terms)
+def normalize_ontology_terms(ontology_terms: DataFrame, cache: bool = False) -> DataFrame:
+    """The ontology pairs used for matching: distinct ``(topic, term, phrase)``.
+
+    The curated ontology is small and read by several steps of one job
+    (phrase list, size check, joins); ``cache`` keeps it in memory.
+    """
+    pairs = normalize_pairs(ontology_terms)
+    return pairs.persist(StorageLevel.MEMORY_AND_DISK) if cache else pairs
 
 
 def ontology_file_records(ontology_files: DataFrame) -> DataFrame:
@@ -99,10 +105,11 @@ def _bounded_collect(df: DataFrame, what: str, limit: int = MAX_SIDE_LIST) -> li
 
 def stop_word_list(stop_words: DataFrame, list_name: str = "english") -> list[str]:
     """Distinct words of one named stop list (bounded side data)."""
+    # A plain bounded scan: deduplicating here avoids a shuffle for a tiny list.
     rows = _bounded_collect(
-        stop_words.where(F.col("list_name") == list_name).select("word").distinct(),
+        stop_words.where(F.col("list_name") == list_name).select("word"),
         f"stop list {list_name!r}")
-    return sorted(r["word"] for r in rows if r["word"] is not None)
+    return sorted({r["word"] for r in rows if r["word"] is not None})
 
 
 def phrase_list(pairs: DataFrame) -> list[tuple[str, str]]:
