@@ -1,8 +1,8 @@
 """Column expressions of the tokeniser.
 
-All of them are built-in Spark SQL functions (regular expressions and
-higher-order array functions), so they run inside whole-stage code generation
-on the executors and never leave the JVM.
+All of them are built-in Spark SQL functions (string functions, regular
+expressions and higher-order array functions), so they run in the executors'
+JVM and never call into Python.
 """
 
 from __future__ import annotations

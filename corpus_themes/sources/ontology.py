@@ -128,3 +128,12 @@ def topic_phrases(pairs: DataFrame) -> list[tuple[str, str]]:
     """Distinct ``(topic, phrase)`` entries of an ontology (bounded side data)."""
     rows = _bounded_collect(pairs.select("topic", "phrase").distinct(), "ontology")
     return sorted((r["topic"], r["phrase"]) for r in rows)
+
+
+def term_topics(pairs: DataFrame) -> dict[str, list[str]]:
+    """Map each ontology term to its sorted topics (bounded side data)."""
+    rows = _bounded_collect(pairs.select("term", "topic").distinct(), "ontology")
+    out: dict[str, list[str]] = {}
+    for r in rows:
+        out.setdefault(r["term"], []).append(r["topic"])
+    return {t: sorted(ts) for t, ts in out.items()}

@@ -23,7 +23,7 @@ from corpus_themes.plans.pages import page_texts
 from corpus_themes.plans.scoring import load_corpus, load_pairs, load_stop_words
 from corpus_themes.session import output_path
 from corpus_themes.sources.corpus import CORPUS_COLUMNS, PAGE_COLUMNS
-from corpus_themes.sources.ontology import phrase_list
+from corpus_themes.sources.ontology import phrase_list, term_topics
 from corpus_themes.sources.tables import stream_table
 from corpus_themes.streaming.state import VersionedTable
 
@@ -194,10 +194,7 @@ def start_topic_mentions_daily(spark: SparkSession, tables_dir: str, available_n
     pairs = load_pairs(spark, tables_dir)
     stop_words = load_stop_words(spark, tables_dir)
     phrases = phrase_list(pairs)
-    topic_rows = pairs.select("term", "topic").distinct().collect()
-    by_term: dict[str, list[str]] = {}
-    for r in topic_rows:
-        by_term.setdefault(r["term"], []).append(r["topic"])
+    by_term = term_topics(pairs)
     lookup = F.create_map(*[x for t, ts in sorted(by_term.items())
                             for x in (F.lit(t), F.array(*[F.lit(v) for v in sorted(ts)]))]) \
         if by_term else F.create_map().cast("map<string,array<string>>")
