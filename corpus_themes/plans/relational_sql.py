@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+"""SQL restatements (DuckDB dialect) of the jobs whose result SQL can state.
 
 The statements read the input tables registered as views under their own
 names and recompute each result independently of Spark, so the tests can
@@ -390,7 +390,7 @@ TOPIC_TERM_TREND_BY_YEAR_SQL = SCORING_CTES + """
 SELECT m.topic, m.term, c.report_year, sum(m.weight) AS weight, count(*) AS n_docs
 FROM matches m JOIN corpus c USING (doc_id) GROUP BY ALL"""
 
-ORACLE_SQL = {
+SQL_BY_JOB = {
     name[:-4].lower(): value
     for name, value in dict(globals()).items()
     if name.endswith("_SQL") and isinstance(value, str)
