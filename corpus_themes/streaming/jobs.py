@@ -29,11 +29,15 @@ from corpus_themes.streaming.state import VersionedTable
 
 LATE_AFTER_SECONDS = 24 * 3600
 
+# Bumped whenever a streaming plan or its state layout changes, so that a new
+# plan never resumes from an incompatible checkpoint.
+STREAM_PLAN_VERSION = 2
+
 
 def _place(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
     """Target and checkpoint folders of one job on one source folder."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
-    base = output_path(spark, "streams", f"{name}-{tag}")
+    base = output_path(spark, "streams", f"{name}-{tag}-v{STREAM_PLAN_VERSION}")
     return f"{base}/table", f"{base}/checkpoint"
 
 
