@@ -20,9 +20,8 @@ from corpus_themes.sources.tables import read_table
 
 
 def load_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct pages, spread over the cluster before the costly parse."""
-    pages = read_html_pages(read_table(spark, tables_dir, "report_pages"))
-    return pages
+    """Distinct pages; the deduplication shuffle also spreads them before the parse."""
+    return read_html_pages(read_table(spark, tables_dir, "report_pages"))
 
 
 def page_nodes(pages: DataFrame) -> DataFrame:

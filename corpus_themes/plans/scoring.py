@@ -8,7 +8,7 @@ shares it between the jobs of this module.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -40,7 +40,6 @@ class TopicScoring:
     merge_phrases: bool = True
     max_vocabulary: int = W.DEFAULT_MAX_VOCABULARY
     min_length: int = 3
-    _cache: dict = field(default_factory=dict, repr=False)
 
     @cached_property
     def phrases(self) -> list[tuple[str, str]]:
