@@ -33,3 +33,16 @@ def top_per_group(df: DataFrame, partition_by: Sequence[str], order: list, n: in
     """
     window = Window.partitionBy(*partition_by).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= n)
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, salts: int = 32,
+                how: str = "inner") -> DataFrame:
+    """Join on ``key`` when one key value may hold a large share of ``big``.
+
+    ``big`` rows get a salt from a hash of all their columns; ``small`` (one
+    row per key) is replicated once per salt.  A hot key is then spread over
+    ``salts`` tasks instead of one, while ``small`` grows only ``salts``-fold.
+    """
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

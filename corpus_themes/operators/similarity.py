@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpus_themes.operators.ranking import salted_join
 from corpus_themes.session import checkpoint_dir
 
 # 16 bands of 4 hashes: a pair at Jaccard 0.8 shares a band with probability
@@ -43,7 +44,8 @@ def set_groups(sets: DataFrame) -> DataFrame:
     """
     keyed = sets.select("doc_id", F.sha2(F.array_join(F.array_sort("tokens"), " "), 256).alias("h"))
     groups = keyed.groupBy("h").agg(F.min("doc_id").alias("rep"), F.count("*").alias("n_members"))
-    return keyed.join(groups, "h").select("doc_id", "rep", "n_members", "h")
+    # One set may be shared by a large share of all documents: salt the join.
+    return salted_join(keyed, groups, "h").select("doc_id", "rep", "n_members", "h")
 
 
 def candidate_pairs(sets: DataFrame, bands: int = DEFAULT_BANDS,

@@ -390,6 +390,11 @@ TOPIC_TERM_TREND_BY_YEAR_SQL = SCORING_CTES + """
 SELECT m.topic, m.term, c.report_year, sum(m.weight) AS weight, count(*) AS n_docs
 FROM matches m JOIN corpus c USING (doc_id) GROUP BY ALL"""
 
+EXACT_DUPLICATE_REPORTS_SQL = SCORING_CTES + """,
+grp AS (SELECT text, min(doc_id) AS group_id, count(*) AS n_copies
+        FROM normalized GROUP BY text HAVING count(*) > 1)
+SELECT n.doc_id, g.group_id, g.n_copies FROM normalized n JOIN grp g USING (text)"""
+
 SQL_BY_JOB = {
     name[:-4].lower(): value
     for name, value in dict(globals()).items()

@@ -5,6 +5,8 @@ import random
 
 from pyspark.sql import functions as F
 
+from corpus_themes.functions.text import normalize_text
+from corpus_themes.operators.ranking import salted_join
 from corpus_themes.plans import approx, discovery, duplicates, reports, scoring
 from corpus_themes.plans.curation import write_text_corpus_files
 from tests.helpers import canon_rows, data_dir
@@ -127,3 +129,17 @@ def test_results_ignore_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
         scoring._SCORINGS.clear()
     assert canon_rows(first) == canon_rows(second)
+
+
+def test_hot_copy_group_is_exact(spark):
+    # One text shared by a third of the documents, plus distinct ones.
+    docs = [(f"hot{i:03d}", "Same  report text") for i in range(60)]
+    docs += [(f"doc{i:03d}", f"report number {i}") for i in range(120)]
+    docs += [("blank1", "  "), ("blank2", "")]
+    frame = spark.createDataFrame(docs, "doc_id string, text string")
+    norm = frame.select("doc_id", F.sha2(normalize_text("text"), 256).alias("h"))
+    groups = norm.groupBy("h").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("n")) \
+        .where("n > 1")
+    got = {(r.doc_id, r.group_id, r.n) for r in salted_join(norm, groups, "h").collect()}
+    want = {(f"hot{i:03d}", "hot000", 60) for i in range(60)} | {("blank1", "blank1", 2), ("blank2", "blank1", 2)}
+    assert got == want
