@@ -176,14 +176,18 @@ def per_group_idf_topic_weights(spark: SparkSession, tables_dir: str,
     tf = sc.tf.join(groups, "doc_id")
     counts = tf.groupBy("issuer_id", "term").agg(F.sum("tf").alias("cf"), F.count("*").alias("df"))
     sizes = counts.groupBy("issuer_id").agg(F.count("*").alias("n_terms"))
-    big = sizes.where(F.col("n_terms") > max_vocabulary).select("issuer_id")
+    # One row per issuer: broadcast after a size check, so a hot issuer's
+    # many (issuer, term) rows are never funnelled into one join task.
+    big = bounded_broadcast(sizes.where(F.col("n_terms") > max_vocabulary).select("issuer_id"),
+                            ISSUER_BROADCAST_LIMIT)
     small_vocab = _null_safe_join(counts, big.withColumn("_big", F.lit(True)), ["issuer_id"], "left") \
         .where(F.col("_big").isNull()).drop("_big")
     ranked = _null_safe_join(counts, big, ["issuer_id"], "inner").withColumn(
         "_r", F.row_number().over(Window.partitionBy("issuer_id").orderBy(
             F.col("cf").desc(), F.col("term").asc()))).where(F.col("_r") <= max_vocabulary).drop("_r")
     vocab = small_vocab.unionByName(ranked)
-    n_docs = groups.groupBy("issuer_id").agg(F.count("*").alias("n"))
+    n_docs = bounded_broadcast(groups.groupBy("issuer_id").agg(F.count("*").alias("n")),
+                               ISSUER_BROADCAST_LIMIT)
     idf = _null_safe_join(vocab, n_docs, ["issuer_id"]).select(
         "issuer_id", "term",
         F.log((F.col("n") + 1.0) / (F.col("df") + 1.0)).alias("idf"))
