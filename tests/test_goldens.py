@@ -188,3 +188,12 @@ def test_ontology_values_must_be_strings(spark):
     files = spark.createDataFrame([(1, "f.json", body)], "file_id long, file_name string, body string")
     got = read_ontology_files(files.withColumn("uploaded_at", F.current_timestamp())).collect()
     assert [(r.topic, r.term) for r in got] == [("b", "ok")]
+
+
+def test_command_line_lists_jobs(capsys):
+    from corpus_themes.__main__ import main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "corpus_topic_ranking" in listed and "stream_term_counts" in listed
+    assert "load_corpus" not in listed and "start_term_counts" not in listed
