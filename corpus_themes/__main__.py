@@ -1,7 +1,8 @@
 """Run one job of the library from the command line.
 
-    spark-submit -m corpus_themes corpus_topic_ranking /data/tables --out /data/out/ranking
     python -m corpus_themes --list
+    python -m corpus_themes corpus_topic_ranking /data/tables --out /data/out/ranking
+    spark-submit --py-files corpus_themes.zip corpus_themes/__main__.py JOB TABLES_DIR --out OUT
 """
 
 from __future__ import annotations
