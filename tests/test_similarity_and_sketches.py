@@ -143,3 +143,16 @@ def test_hot_copy_group_is_exact(spark):
     got = {(r.doc_id, r.group_id, r.n) for r in salted_join(norm, groups, "h").collect()}
     want = {(f"hot{i:03d}", "hot000", 60) for i in range(60)} | {("blank1", "blank1", 2), ("blank2", "blank1", 2)}
     assert got == want
+
+
+def test_text_export_rejects_repeated_names(spark, tmp_path):
+    import pytest
+
+    from corpus_themes.sources.sinks import write_text_files
+
+    docs = spark.createDataFrame([("a.txt", "one"), ("a.txt", "two"), ("b.txt", "")],
+                                 "file_name string, text string")
+    target = tmp_path / "files"
+    with pytest.raises(ValueError, match="a.txt"):
+        write_text_files(docs, str(target))
+    assert not target.exists()

@@ -57,3 +57,38 @@ def test_streams_resume_after_new_files(spark, tmp_path):
     got = ST.stream_term_counts(spark, first).collect()
     want = scoring.term_counts(spark, full).collect()
     assert canon_rows(got) == canon_rows(want), diff(got, want)
+
+
+def test_late_older_change_does_not_override(spark, tmp_path):
+    import datetime as dt
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    src = data_dir("odd")
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("report_texts", "stop_words", "ontology_terms"):
+        shutil.copy(f"{src}/{name}.parquet", folder / f"{name}.parquet")
+    doc = scoring.read_text_corpus_job(spark, str(folder)).orderBy("doc_id").first().doc_id
+    t0 = dt.datetime(2024, 3, 1)
+
+    def changes(rows):
+        return pa.table({
+            "change_id": pa.array([r[0] for r in rows], pa.int64()),
+            "doc_id": [doc] * len(rows), "issuer_id": pa.array([None] * len(rows), pa.int64()),
+            "op": [r[1] for r in rows],
+            "changed_at": pa.array([r[2] for r in rows], pa.timestamp("us")),
+            "arrived_at": pa.array([r[3] for r in rows], pa.timestamp("us"))})
+
+    # Made-up change notices: a newer delete arrives first, an older upsert later.
+    pq.write_table(changes([(2, "DELETE ", t0 + dt.timedelta(days=2), t0 + dt.timedelta(days=2))]),
+                   folder / "report_changes.parquet")
+    first = {r.doc_id for r in ST.stream_corpus_merge(spark, str(folder)).collect()}
+    assert doc not in first
+    pq.write_table(changes([(1, "upsert", t0, t0 + dt.timedelta(days=30)),
+                            (2, "DELETE ", t0 + dt.timedelta(days=2), t0 + dt.timedelta(days=2))]),
+                   folder / "report_changes_late.parquet")
+    second = {r.doc_id for r in ST.stream_corpus_merge(spark, str(folder)).collect()}
+    assert second == first
