@@ -25,7 +25,7 @@ from corpus_themes.session import output_path
 from corpus_themes.sources.corpus import CORPUS_COLUMNS, PAGE_COLUMNS
 from corpus_themes.sources.ontology import phrase_list, term_topics
 from corpus_themes.sources.tables import stream_table
-from corpus_themes.streaming.state import VersionedTable
+from corpus_themes.streaming.state import VersionedTable, path_exists
 
 LATE_AFTER_SECONDS = 24 * 3600
 
@@ -69,12 +69,10 @@ def start_html_to_text(spark: SparkSession, tables_dir: str, available_now: bool
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.select(*PAGE_COLUMNS).dropDuplicates(["page_id"]) \
             .withColumn("html", F.coalesce("html", F.lit("")))
-        try:
-            seen = (spark.read.parquet(target).where(F.col("batch") < batch_id).select("page_id"))
+        if path_exists(spark, target):
+            seen = (spark.read.schema("page_id long, doc_name string, text string, batch int")
+                    .parquet(target).where(F.col("batch") < batch_id).select("page_id"))
             pages = pages.join(seen, "page_id", "left_anti")
-        except Exception as exc:  # the table does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
         page_texts(pages).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     return _start(stream_table(spark, tables_dir, "report_pages"), checkpoint, handle, available_now), target
@@ -84,6 +82,8 @@ def stream_html_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page texts maintained continuously; equals the batch extraction."""
     query, target = start_html_to_text(spark, tables_dir)
     _drain(query)
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], "page_id long, doc_name string, text string")
     return spark.read.parquet(target).select("page_id", "doc_name", "text")
 
 
