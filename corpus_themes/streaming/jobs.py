@@ -226,6 +226,8 @@ def stream_topic_mentions_daily(spark: SparkSession, tables_dir: str) -> DataFra
     """Daily ontology-term mentions per topic in newly loaded reports."""
     query, target = start_topic_mentions_daily(spark, tables_dir)
     _drain(query)
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], "day date, topic string, mentions long, n_docs long")
     return spark.read.parquet(target).select("day", "topic", "mentions", "n_docs")
 
 
@@ -262,4 +264,6 @@ def stream_change_lag_monitor(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per arrival day: notices, late notices and the largest delay in seconds."""
     query, target = start_change_lag_monitor(spark, tables_dir)
     _drain(query)
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], "day date, n_changes long, n_late long, max_lag_s long")
     return spark.read.parquet(target).select("day", "n_changes", "n_late", "max_lag_s")
