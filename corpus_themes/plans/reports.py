@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from corpus_themes.functions.numbers import format_g12
 from corpus_themes.operators.indexing import dense_index
 from corpus_themes.plans.scoring import scoring_for
-from corpus_themes.session import output_path
-from corpus_themes.sources.sinks import read_analysis, write_analysis, write_lines, write_table
+from corpus_themes.session import dataset_tag, output_path
+from corpus_themes.sources.sinks import (
+    path_exists, read_analysis, write_analysis, write_lines, write_table,
+)
 
 TAB = "\t"
 
@@ -120,14 +122,19 @@ def report_topic_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines
 
 
+def analysis_table_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the stored analysis of one tables folder lives."""
+    return output_path(spark, "analysis", dataset_tag(tables_dir))
+
+
 def ontology_tfidf_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every report against the ontology and store the nested analysis.
 
     Nothing per document is gathered on the driver: the analysis is written
-    by the executors and read back.
+    by the executors and read back.  Reruns replace the stored table.
     """
     analysis = scoring_for(spark, tables_dir).analysis
-    path = output_path(spark, "analysis")
+    path = analysis_table_path(spark, tables_dir)
     write_analysis(analysis, path)
     return read_analysis(spark, path)
 
@@ -141,9 +148,15 @@ def analysis_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_importance_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the per-file, per-group and terms reports from the stored analysis."""
-    path = output_path(spark, "analysis")
-    write_analysis(scoring_for(spark, tables_dir).analysis, path)
+    """Write the per-file, per-group and terms reports from the stored analysis.
+
+    The reports read the analysis table that ``ontology_tfidf_analysis``
+    stored for this tables folder, without rescoring; only when no table is
+    stored yet is the analysis produced first.
+    """
+    path = analysis_table_path(spark, tables_dir)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        ontology_tfidf_analysis(spark, tables_dir)
     analysis = read_analysis(spark, path)
     lines = write_table(all_report_lines(analysis), output_path(spark, "topic_reports", "lines"))
     for name in ("per_file", "per_group", "terms"):

@@ -71,3 +71,10 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
+
+
+def dataset_tag(tables_dir: str) -> str:
+    """Short stable tag of a tables folder, to keep stored results apart per input."""
+    import hashlib
+
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]

@@ -10,8 +10,6 @@ repeating rows.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,11 +19,12 @@ from corpus_themes.operators.weighting import term_frequencies
 from corpus_themes.plans.curation import apply_changes, deciding_changes
 from corpus_themes.plans.pages import page_texts
 from corpus_themes.plans.scoring import load_corpus, load_pairs, load_stop_words
-from corpus_themes.session import output_path
+from corpus_themes.session import dataset_tag, output_path
 from corpus_themes.sources.corpus import CORPUS_COLUMNS, PAGE_COLUMNS
 from corpus_themes.sources.ontology import phrase_list, term_topics
 from corpus_themes.sources.tables import stream_table
-from corpus_themes.streaming.state import VersionedTable, path_exists
+from corpus_themes.sources.sinks import path_exists
+from corpus_themes.streaming.state import VersionedTable
 
 LATE_AFTER_SECONDS = 24 * 3600
 
@@ -36,7 +35,7 @@ STREAM_PLAN_VERSION = 2
 
 def _place(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
     """Target and checkpoint folders of one job on one source folder."""
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
+    tag = dataset_tag(tables_dir)
     base = output_path(spark, "streams", f"{name}-{tag}-v{STREAM_PLAN_VERSION}")
     return f"{base}/table", f"{base}/checkpoint"
 

@@ -11,13 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (shared) file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 class VersionedTable:
     """A Parquet table stored as ``<path>/v=<batch>`` folders."""
 

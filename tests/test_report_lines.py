@@ -27,3 +27,18 @@ def test_document_and_term_reports(spark):
         got = build(analysis).collect()
         assert sorted(r.seq for r in got) == list(range(1, len(got) + 1))
         assert [r.line for r in sorted(got, key=lambda r: r.seq)] == render(rows, with_terms)
+
+
+def test_reports_read_the_stored_analysis(spark):
+    tables = data_dir("odd")
+    stored = reports.ontology_tfidf_analysis(spark, tables).collect()
+    lines = reports.topic_importance_reports(spark, tables)
+    per_group = [r.line for r in lines.where("report = 'per_group'").orderBy("seq").collect()]
+    totals = {}
+    for doc in stored:
+        for topic, weight in doc.topic_weights.items():
+            totals[topic] = totals.get(topic, 0.0) + weight
+    assert len(per_group) == len(totals)
+    assert {line.split("\t")[0] for line in per_group} == set(totals)
+    per_file = lines.where("report = 'per_file'").collect()
+    assert sorted(r.seq for r in per_file) == list(range(1, len(per_file) + 1))
