@@ -8,7 +8,7 @@ from corpus_themes.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[4]", shuffle_partitions=4,
+        "local[*]", shuffle_partitions=8,
         **{"spark.checkpoint.dir": tempfile.mkdtemp(prefix="ct-test-ckpt-"),
            "corpus_themes.output.dir": tempfile.mkdtemp(prefix="ct-test-out-"),
            "spark.driver.memory": "4g"})
