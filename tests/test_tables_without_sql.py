@@ -78,3 +78,27 @@ def test_lda_laws_on_real_tables(spark):
     lines = [r.line for r in sorted(discovery.report_lda(spark, tables).collect(), key=lambda r: r.seq)]
     assert lines[0] == "Topic #1"
     assert lines[-1] == f"13 topics distributed over {n_docs} documents and {len(vocab)} unique words"
+
+
+def test_new_report_scoring_and_online_fit_laws(spark):
+    import datetime as dt
+
+    tables = data_dir("sf0.001")
+    corpus = discovery.discovery_for(spark, tables).base.corpus
+    cutoff = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    later = {r.doc_id for r in corpus.where(F.col("loaded_at") >= F.lit(cutoff)).collect()}
+    scored = discovery.lda_score_new_reports(spark, tables).collect()
+    assert {r.doc_id for r in scored} == later
+    by_doc = {}
+    for r in scored:
+        assert 0.0 <= r.weight <= 1.0 and 1 <= r.topic <= 13
+        by_doc.setdefault(r.doc_id, []).append(r.weight)
+    assert all(len(w) == 13 and math.isclose(sum(w), 1.0, abs_tol=1e-6) for w in by_doc.values())
+    online = discovery.lda_online_fit(spark, tables).collect()
+    vocab = {r.term for r in discovery.discovery_for(spark, tables).vocabulary.collect()}
+    assert {r.topic for r in online} == set(range(1, 14))
+    for t in range(1, 14):
+        rows = sorted((r for r in online if r.topic == t), key=lambda r: r.rank)
+        assert all(r.term in vocab and r.weight > 0 for r in rows)
+        assert all(a.weight >= b.weight for a, b in zip(rows, rows[1:]))
+        assert sum(r.weight for r in rows) <= 1 + 1e-9
