@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables folder")
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

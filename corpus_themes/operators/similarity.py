@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpus_themes.operators.ranking import salted_join
-from corpus_themes.session import checkpoint_dir
+from corpus_themes.session import stored
 
 # 16 bands of 4 hashes: a pair at Jaccard 0.8 shares a band with probability
 # 1 - (1 - 0.8**4)**16 > 0.9997; at 0.3 with probability about 0.12.
@@ -75,24 +75,46 @@ def exact_jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.select("doc_a", "doc_b", (inter / union).alias("similarity"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """``(node, component)`` with ``component`` the smallest node of its component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` of every node that an edge ``(src, dst)`` names.
 
-    Min-label propagation over the undirected edges; each round is a join and
-    an aggregation, checkpointed to cut the lineage, until no label changes.
+    ``component`` is the smallest node of the connected component.  Alternates
+    two steps that rewire each node's neighbours to their smallest one (first
+    the larger neighbours, then the smaller ones) until every node hangs off
+    its component's minimum, which takes a number of rounds logarithmic in the
+    graph, however long its chains are.  Each round is stored, never gathered.
     """
-    checkpoint_dir(nodes.sparkSession)
-    both = edges.select(F.col("src"), F.col("dst")).unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    labels = nodes.select(F.col("node"), F.col("node").alias("component")).checkpoint()
-    for _ in range(max_iter):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "component")
-        updated = (labels.unionByName(offered).groupBy("node")
-                   .agg(F.min("component").alias("component")).checkpoint())
-        changed = updated.join(labels.withColumnRenamed("component", "old"), "node") \
-            .where(F.col("component") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+    current = stored(_oriented(edges.select("src", "dst")), "edges")
+    mark = _edge_mark(current)
+    while mark[0]:
+        both = current.unionByName(current.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        # Larger neighbours of a node move to the smallest of its neighbourhood.
+        lowest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("low"))
+        moved = (both.where("dst > src").join(lowest, "src")
+                 .select(F.col("dst").alias("src"), F.col("low").alias("dst")))
+        moved = _oriented(moved)
+        # A node and its smaller neighbours move to the smallest of these.
+        lowest = moved.groupBy("src").agg(F.min("dst").alias("low"))
+        joined = moved.join(lowest, "src")
+        settled = joined.select(F.col("dst").alias("src"), F.col("low").alias("dst")).unionByName(
+            lowest.select("src", F.col("low").alias("dst")))
+        current = stored(_oriented(settled), "edges")
+        before, mark = mark, _edge_mark(current)
+        if mark == before:
             break
-    return labels
+    roots = current.select(F.col("dst").alias("node")).distinct()
+    return current.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component")))
+
+
+def _oriented(edges: DataFrame) -> DataFrame:
+    """Distinct edges from the larger to the smaller node, without loops."""
+    return edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+
+
+def _edge_mark(edges: DataFrame) -> tuple:
+    """Row count and order-free checksum of an edge table."""
+    row = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")),
+                    F.sum(F.shiftright(F.xxhash64("dst", "src"), 24))).first()
+    return tuple(row)

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "corpus-themes", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and UTC timestamps."""
+    """Create (or reuse) a session with adaptive execution and UTC timestamps.
+
+    The master and the number of shuffle partitions are set only when given, so
+    that the values of ``spark-submit`` hold on a cluster.
+    """
     builder = (
-        SparkSession.builder.master(master)
+        SparkSession.builder
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -26,27 +31,51 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         # Numbering and label propagation checkpoint often; drop unused ones.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
+def shared_setting(spark: SparkSession) -> str | None:
+    """The shared folder that ``spark.checkpoint.dir`` names, if it is set."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
+
+
+def _local_folder(spark: SparkSession, prefix: str) -> str:
+    """A fresh temporary folder, allowed only where one machine runs everything."""
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all "
+                         "executors share; a machine-local folder is used on local masters only")
+    return tempfile.mkdtemp(prefix=prefix)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local test run), a fresh folder under the
-    system temporary directory is created and registered instead.
+    When the session names none, a local master gets a fresh temporary folder;
+    any other master is an error.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="corpus-themes-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_setting(spark) or _local_folder(spark, "corpus-themes-ckpt-"))
+    return sc.getCheckpointDir()
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared checkpoint folder and read it back.
+
+    Cuts the lineage: later stages reread the files when an executor is lost.
+    Every call takes a folder of its own, so no result replaces another.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _LOCAL_OUTPUT_ROOT: list[str] = []
@@ -62,12 +91,11 @@ def output_root(spark: SparkSession) -> str:
     explicit = spark.conf.get("corpus_themes.output.dir", None)
     if explicit:
         return explicit.rstrip("/")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
+    shared = shared_setting(spark)
     if shared:
         return shared.rstrip("/") + "/corpus-themes-output"
     if not _LOCAL_OUTPUT_ROOT:
-        _LOCAL_OUTPUT_ROOT.append(tempfile.mkdtemp(prefix="corpus-themes-out-"))
+        _LOCAL_OUTPUT_ROOT.append(_local_folder(spark, "corpus-themes-out-"))
     return _LOCAL_OUTPUT_ROOT[0]
 
 
