@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_TERMS = 400_000  # distinct terms at which a block is closed
+BLOCK_TERMS = 1_000_000  # distinct terms at which a block is closed
 
 
 def pack(values: np.ndarray) -> bytes:
