@@ -30,7 +30,7 @@ Equal sets count as one node from the start, so copies cost nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -159,8 +159,11 @@ def _shared_blocks(rows: DataFrame) -> DataFrame:
         "block", "set_id", "lead")
 
 
-def _set_hashes(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
-    """Size, bit sketch and hashes of the sets of documents whose ``text_key`` is wanted."""
+def _described(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
+    """Size, bit sketch and hashes of the wanted sets ``(set_id, text_key)``, read from a text each.
+
+    A text that several tasks hold comes once from each of them.
+    """
     def collect(batches):
         seen = set()
         for batch in batches:
@@ -177,15 +180,19 @@ def _set_hashes(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
                  *(pa.array(sketches[:, i]) for i in range(SKETCH_LONGS)), pa.array(hashes, pa.binary())],
                 ["set_id", "n", *SKETCH, "hashes"])
 
-    side = F.broadcast(wanted) if wanted.count() <= SMALL_IDS else wanted
+    side = wanted.select("text_key")
+    side = F.broadcast(side) if side.count() <= SMALL_IDS else side
     texts = docs.select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     return (texts.join(side, "text_key", "left_semi").select("text")
-            .mapInArrow(collect, f"set_id long, n long, {' long, '.join(SKETCH)} long, hashes binary")
-            .dropDuplicates(["set_id"]))
+            .mapInArrow(collect, f"set_id long, n long, {' long, '.join(SKETCH)} long, hashes binary"))
 
 
-def _links(pairs: DataFrame, hashes: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, hashes_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar enough, compared exactly."""
+    pairs = stored(pairs, "pairs")
+    hashes = hashes_of(pairs.select(F.col("a").alias("set_id")).unionByName(
+        pairs.select(F.col("b").alias("set_id"))).distinct())
+
     def verify(batches):
         for batch in batches:
             keep = []
@@ -205,6 +212,25 @@ def _links(pairs: DataFrame, hashes: DataFrame) -> DataFrame:
         verify, "a long, b long")
 
 
+def _near(left: str, right: str):
+    """Whether two sketches differ in no more bits than a link allows."""
+    differing = sum((F.bit_count(F.col(left + c).bitwiseXOR(F.col(right + c))) for c in SKETCH[1:]),
+                    F.bit_count(F.col(left + SKETCH[0]).bitwiseXOR(F.col(right + SKETCH[0]))))
+    return differing * 9 <= F.col(left + "n") + F.col(right + "n")
+
+
+def _prefixed(sketches: DataFrame, prefix: str) -> DataFrame:
+    return sketches.select(*[F.col(c).alias(prefix + c) for c in sketches.columns])
+
+
+def _to_leads(shared: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs of each set with the smallest set of its blocks, if their bits allow a link."""
+    pairs = shared.where("set_id <> lead").select(F.col("lead").alias("a"), F.col("set_id").alias("b")).distinct()
+    left, right = _prefixed(sketches, "a_"), _prefixed(sketches, "b_")
+    return (pairs.join(left, F.col("a") == F.col("a_set_id")).join(right, (F.col("b") == F.col("b_set_id")) & _near("a_", "b_"))
+            .select("a", "b"))
+
+
 def _across(members: DataFrame, key: str, sketches: DataFrame) -> DataFrame:
     """Distinct pairs of sets that share ``key``, not their class, and may link by their bits.
 
@@ -213,15 +239,12 @@ def _across(members: DataFrame, key: str, sketches: DataFrame) -> DataFrame:
     rows = members.select(key, "set_id", "class").join(sketches, "set_id")
     left = rows.select(key, *[F.col(c).alias(f"a_{c}") for c in ("set_id", "class", "n", *SKETCH)])
     right = rows.select(key, *[F.col(c).alias(f"b_{c}") for c in ("set_id", "class", "n", *SKETCH)])
-    differing = sum((F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in SKETCH[1:]),
-                    F.bit_count(F.col("a_bits0").bitwiseXOR(F.col("b_bits0"))))
-    near = ((F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_class") != F.col("b_class"))
-            & (differing * 9 <= F.col("a_n") + F.col("b_n")))
+    near = (F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_class") != F.col("b_class")) & _near("a_", "b_")
     return left.join(right, (left[key] == right[key]) & near).select(
         F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
 
 
-def _rarest_shingles(members: DataFrame, hashes: DataFrame) -> DataFrame:
+def _rarest_shingles(members: DataFrame, hashes_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``(shingle, set_id, class)``: the rarest fifth of each set's shingles, and one more.
 
     Sets that link share four fifths of their shingles, hence one of these.
@@ -237,7 +260,7 @@ def _rarest_shingles(members: DataFrame, hashes: DataFrame) -> DataFrame:
                 + [pa.array(np.repeat(n, n)), pa.array(np.concatenate(values))],
                 ["set_id", "class", "n", "shingle"])
 
-    rows = members.join(hashes, "set_id").select("set_id", "class", "hashes").mapInArrow(
+    rows = members.join(hashes_of(members.select("set_id")), "set_id").select("set_id", "class", "hashes").mapInArrow(
         spread, "set_id long, class long, n long, shingle long")
     rows = stored(rows, "shingle-rows")
     counts = rows.groupBy("shingle").agg(F.count("*").alias("holders"))
@@ -246,7 +269,8 @@ def _rarest_shingles(members: DataFrame, hashes: DataFrame) -> DataFrame:
             .where("place <= n - ceil(n * 4 / 5) + 1 and holders > 1").select("shingle", "set_id", "class"))
 
 
-def _open_pairs(shared: DataFrame, classes: DataFrame, hashes: DataFrame) -> DataFrame:
+def _open_pairs(shared: DataFrame, classes: DataFrame, sketches: DataFrame,
+                hashes_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Pairs of different classes that may link and share a block."""
     named = shared.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "block", "set_id", F.coalesce("component", "set_id").alias("class"))
@@ -254,10 +278,9 @@ def _open_pairs(shared: DataFrame, classes: DataFrame, hashes: DataFrame) -> Dat
                                               F.max("class").alias("high"))
                    .where("low <> high and n > 2").select("block", "n"))
     rows = stored(named.join(open_blocks, "block"), "open-blocks")
-    crowded = rows.where(F.col("n") > CROWDED).select("set_id", "class").distinct()
-    sketches = hashes.drop("hashes")
+    crowded = stored(rows.where(F.col("n") > CROWDED).select("set_id", "class").distinct(), "crowded-sets")
     return _across(rows.where(F.col("n") <= CROWDED), "block", sketches).unionByName(
-        _across(_rarest_shingles(crowded, hashes), "shingle", sketches)).distinct()
+        _across(_rarest_shingles(crowded, hashes_of), "shingle", sketches)).distinct()
 
 
 def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -270,15 +293,17 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     sets = stored(document_sets(docs, id_col, text_col), "document-sets")
     shared = stored(_shared_blocks(_block_rows(docs, text_col)), "shared-blocks")
-    candidates = shared.select("set_id").distinct()
-    wanted = sets.join(candidates, "set_id", "left_semi").groupBy("set_id").agg(
-        F.min("text_key").alias("text_key")).select("text_key")
-    hashes = stored(_set_hashes(docs, wanted, text_col), "set-hashes")
+    texts = stored(sets.join(shared.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
+        F.min("text_key").alias("text_key")), "candidate-sets")
+    sketches = stored(_described(docs, texts, text_col).drop("hashes").distinct(), "set-sketches")
+
+    def hashes_of(ids: DataFrame) -> DataFrame:
+        return _described(docs, texts.join(ids, "set_id", "left_semi"), text_col).groupBy("set_id").agg(
+            F.first("hashes").alias("hashes"))
 
-    first = shared.where("set_id <> lead").select(F.col("lead").alias("a"), F.col("set_id").alias("b"))
-    links = stored(_links(first.distinct(), hashes), "links")
+    links = stored(_links(_to_leads(shared, sketches), hashes_of), "links")
     classes = connected_components(links.toDF("src", "dst"))
-    more = stored(_links(_open_pairs(shared, classes, hashes), hashes), "links")
+    more = stored(_links(_open_pairs(shared, classes, sketches, hashes_of), hashes_of), "links")
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more).toDF("src", "dst"))
 
