@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpus_themes.llm.arrays import TextSlice, text_slices, words_of
+from corpus_themes.llm.arrays import TextSlice, distinct, text_slices, words_of
 from corpus_themes.llm.samples import held_out, sample_per_group
 
 PER_LABEL = 3000  # training documents a label
 BUCKETS = 1 << 18  # weights that words are hashed to
 LEAST_DOCUMENTS = 4  # training documents that a word needs for a weight
+TELLING = 2.0  # standard errors by which a word must be more frequent in toxic documents
+RATE, FLOOR, SHRINK = 0.2, 2e-3, 2e-3  # of the descent: step, damping of weak words, pull to 0
 TOXIC = 0.3  # document score from which it counts as toxic
 
 _BETWEEN = np.ones(256, bool)
@@ -31,7 +33,7 @@ _STOP[[ord(c) for c in ".!?\n"]] = True
 
 
 def sentences(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a slice by sentence.
+    """Distinct words of a slice by sentence.
 
     Returns each word's bucket, the first word of each sentence, each sentence's
     document, and where it starts and ends in the slice's bytes.
@@ -43,7 +45,14 @@ def sentences(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     new[1:] = (stops[1:] != stops[:-1]) | (words.doc[1:] != words.doc[:-1])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(stops)) - 1
-    return bucket, first, words.doc[first], words.start[first], words.end[last] if len(first) else first
+    number = np.cumsum(new) - 1
+    once = distinct(number * BUCKETS + bucket)
+    return ((once % BUCKETS).astype(np.int32), np.searchsorted(once, np.arange(len(first)) * BUCKETS),
+            words.doc[first], words.start[first], words.end[last] if len(first) else first)
+
+
+def _chance(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
 
 
 def _logits(weights: np.ndarray, bias: float, bucket: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -73,36 +82,47 @@ def fit(docs: DataFrame, per_label: int = PER_LABEL, rounds: int = 150) -> tuple
 
     rows = known.join(F.broadcast(chosen), ["doc_id", "toxic"], "left_semi").select(
         F.col("toxic").cast("int"), "text").mapInArrow(split, "toxic int, buckets binary, lengths binary").toArrow()
+    return learn(rows.column("toxic").to_numpy(),
+                 [np.frombuffer(x.as_buffer(), np.int32) for x in rows.column("buckets")],
+                 [np.frombuffer(x.as_buffer(), np.int32) for x in rows.column("lengths")], rounds)
+
+
+def learn(label: np.ndarray, buckets: list[np.ndarray], lengths: list[np.ndarray],
+          rounds: int = 150) -> tuple[np.ndarray, float]:
+    """Word weights and bias from documents, given as word buckets and words a sentence.
+
+    With labels of one kind only there is nothing to learn, and nothing is toxic.
+    """
     weights = np.zeros(BUCKETS)
-    label = rows.column("toxic").to_numpy()
     if len(set(label.tolist())) < 2:
         return weights, -20.0
-    each = [np.frombuffer(x.as_buffer(), np.int32) for x in rows.column("buckets")]
-    seen = np.zeros(BUCKETS, int)
-    for x in each:
-        seen[np.unique(x)] += 1
-    bucket = np.concatenate(each)
-    lengths = [np.frombuffer(x.as_buffer(), np.int32) for x in rows.column("lengths")]
-    length = np.concatenate(lengths)
+    holders = np.zeros((2, BUCKETS))  # documents with each word, by label
+    for y, x in zip(label, buckets):
+        holders[y, np.unique(x)] += 1
+    share = (holders + 0.5) / (np.bincount(label, minlength=2)[:, None] + 1)
+    spread = np.sqrt(share[1] / (label == 1).sum() + share[0] / (label == 0).sum())
+    usable = (holders.sum(axis=0) >= LEAST_DOCUMENTS) & (share[1] - share[0] > TELLING * spread)
+    bucket, length = np.concatenate(buckets), np.concatenate(lengths)
     first = np.cumsum(length) - length
     in_doc = np.array([len(x) for x in lengths])
     doc_first = np.cumsum(in_doc) - in_doc
     balance = np.where(label == 1, 0.5 / label.mean(), 0.5 / (1 - label.mean())) / len(label)
-    usable = seen >= LEAST_DOCUMENTS
     bias, moment, speed = -5.0, np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     for step in range(1, rounds + 1):
         z = _logits(weights, bias, bucket, first)
-        p = 1 / (1 + np.exp(-z))
+        p = _chance(z)
         # Minus the log of the chance that no sentence offends.
         total = np.maximum(np.add.reduceat(np.logaddexp(0, z), doc_first), 1e-9)
         slope = np.where(label == 1, -1 / np.expm1(np.minimum(total, 500)), 1.0) * balance
         by_sentence = np.repeat(slope, in_doc) * p
-        gradient = np.bincount(bucket, np.repeat(by_sentence, length), BUCKETS) + 1e-5 * weights
+        gradient = np.bincount(bucket, np.repeat(by_sentence, length), BUCKETS)
         gradient = np.append(np.where(usable, gradient, 0), by_sentence.sum())
         moment = 0.9 * moment + 0.1 * gradient
         speed = 0.99 * speed + 0.01 * gradient**2
-        change = 0.15 * (moment / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-6)
+        # The floor keeps words of small effect from moving as fast as telling ones.
+        change = RATE * (moment / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.99**step)) + FLOOR)
         weights -= change[:-1]
+        weights = np.maximum(weights - SHRINK, 0)  # no word makes another one harmless
         bias -= change[-1]
     return weights, float(bias)
 
@@ -128,7 +148,7 @@ def score_toxicity(docs: DataFrame, training: DataFrame) -> DataFrame:
                 z = _logits(weight, offset, bucket, first).astype(float)
                 total = np.bincount(doc, np.logaddexp(0, z), n)
                 found = [[] for _ in range(n)]
-                for i in np.flatnonzero(1 / (1 + np.exp(-z)) >= TOXIC):
+                for i in np.flatnonzero(_chance(z) >= TOXIC):
                     found[doc[i]].append(part.data[start[i]:end[i]].tobytes().decode())
                 result = -np.expm1(-total)
                 rows = batch.slice(part.first, n)
