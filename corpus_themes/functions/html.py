@@ -52,8 +52,15 @@ class _TextNodes(HTMLParser):
         self.stack: list[str] = []
         self.hidden_depth = 0
         self.nodes: list[tuple[str | None, bool, str]] = []
+        self.in_text = False  # nothing but text since the last node
+
+    def handle_comment(self, data):
+        self.in_text = False
+
+    handle_decl = handle_pi = unknown_decl = handle_comment
 
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
         if tag in VOID_ELEMENTS:
             return
         self.stack.append(tag)
@@ -61,6 +68,7 @@ class _TextNodes(HTMLParser):
             self.hidden_depth += 1
 
     def handle_endtag(self, tag):
+        self.in_text = False
         if tag not in self.stack:
             return
         while self.stack:
@@ -71,8 +79,14 @@ class _TextNodes(HTMLParser):
                 break
 
     def handle_data(self, data):
+        # The parser may hand over one run in pieces, around a bare '<' for instance.
+        if self.in_text:
+            parent, hidden, before = self.nodes.pop()
+            self.nodes.append((parent, hidden, before + data))
+            return
         parent = self.stack[-1] if self.stack else None
         self.nodes.append((parent, self.hidden_depth > 0, data))
+        self.in_text = True
 
 
 def parse_text_nodes(html: str | None) -> list[tuple[str | None, bool, str]]:

@@ -18,7 +18,7 @@ TOKEN_SEPARATORS = "[ \\t\\n\\x0B\\f\\r;,#]"
 
 # A word-shaped piece: ASCII letter at both ends, and only ASCII letters,
 # digits, '_', '&' or '-' in between (at least two characters).
-WORD_SHAPE = "^[a-zA-Z][a-zA-Z0-9_&\\-]*[a-zA-Z]$"
+WORD_SHAPE = "^[a-zA-Z][a-zA-Z0-9_&\\-]*[a-zA-Z]\\z"
 
 # At least one ASCII letter.
 HAS_ASCII_LETTER = "[a-zA-Z]"

@@ -22,7 +22,7 @@ from corpus_themes.operators.indexing import dense_index
 from corpus_themes.operators.ranking import top_per_group
 from corpus_themes.operators.scoring import topic_term_pairs
 from corpus_themes.plans.scoring import TopicScoring, plain_tokens, scoring_for
-from corpus_themes.session import output_path
+from corpus_themes.session import run_path
 from corpus_themes.sources.sinks import write_lines, write_table
 
 
@@ -145,17 +145,17 @@ def report_lda(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFram
     """Topic-discovery report lines with the count footer; written as text."""
     d = discovery_for(spark, tables_dir)
     lines = lda_report_lines(d.topics(seed), d.base.n_docs, d.vocab_size)
-    stored = write_table(lines, output_path(spark, "report_lda", "table"))
-    write_lines(stored, output_path(spark, "report_lda", "text"))
+    stored = write_table(lines, run_path(spark, "report_lda", "table"))
+    write_lines(stored, run_path(spark, "report_lda", "text"))
     return stored
 
 
 def lda_topic_discovery(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Discover 13 topics, write the report and return the topic terms."""
     d = discovery_for(spark, tables_dir)
-    topics = write_table(d.topics(seed), output_path(spark, "lda_topics"))
+    topics = write_table(d.topics(seed), run_path(spark, "lda_topics"))
     write_lines(lda_report_lines(topics, d.base.n_docs, d.vocab_size),
-                output_path(spark, "lda_topic_report"))
+                run_path(spark, "lda_topic_report"))
     return topics
 
 
@@ -198,7 +198,7 @@ def lda_score_new_reports(spark: SparkSession, tables_dir: str,
     train = M.with_features(M.count_vectors(train_docs, M.encode_terms(train_tf, vocab), size)) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     model = M.fit_lda(train, k=k, seed=seed)
-    model.write().overwrite().save(output_path(spark, "lda_model_before_cutoff"))
+    model.write().overwrite().save(run_path(spark, "lda_model_before_cutoff"))
     new_tf = base.tf.join(new_docs, "doc_id", "left_semi")
     scoring = M.with_features(M.count_vectors(new_docs, M.encode_terms(new_tf, vocab), size))
     return M.topic_mixture(model, scoring, k)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpus_themes.functions import html as H
 from corpus_themes.plans.scoring import TopicScoring, load_pairs, load_stop_words
-from corpus_themes.session import output_path
+from corpus_themes.session import run_path
 from corpus_themes.sources.corpus import base_name, read_html_pages
 from corpus_themes.sources.sinks import write_lines, write_table
 from corpus_themes.sources.tables import read_table
@@ -70,9 +70,9 @@ def html_pages_to_text_corpus(spark: SparkSession, tables_dir: str) -> DataFrame
     overwrite the stored corpus, so nothing is duplicated.
     """
     texts = page_texts(load_pages(spark, tables_dir))
-    stored = write_table(texts, output_path(spark, "page_corpus"))
+    stored = write_table(texts, run_path(spark, "page_corpus"))
     clashes = stored.groupBy("doc_name").agg(F.count("*").alias("n_pages")).where("n_pages > 1")
-    write_table(clashes, output_path(spark, "page_corpus_name_clashes"))
+    write_table(clashes, run_path(spark, "page_corpus_name_clashes"))
     return stored
 
 
@@ -87,20 +87,20 @@ def validate_report_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     clash = texts.join(names, "doc_name", "left_semi").select(
         "page_id", F.lit("name_clash").alias("problem"))
     flagged = no_html.unionByName(no_text).unionByName(clash)
-    return write_table(flagged, output_path(spark, "flagged_pages"))
+    return write_table(flagged, run_path(spark, "flagged_pages"))
 
 
 def html_to_topic_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank ontology topics over the texts of all pages, end to end from HTML."""
     texts = write_table(page_texts(load_pages(spark, tables_dir)),
-                        output_path(spark, "html_ranking", "page_corpus"))
+                        run_path(spark, "html_ranking", "page_corpus"))
     corpus = texts.select(F.col("page_id").cast("string").alias("doc_id"), "text") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     sc = TopicScoring(corpus=corpus, pairs=load_pairs(spark, tables_dir),
                       stop_words=load_stop_words(spark, tables_dir))
-    write_table(sc.analysis, output_path(spark, "html_ranking", "analysis"))
-    ranking = write_table(sc.ranking, output_path(spark, "html_ranking", "ranking"))
+    write_table(sc.analysis, run_path(spark, "html_ranking", "analysis"))
+    ranking = write_table(sc.ranking, run_path(spark, "html_ranking", "ranking"))
     from corpus_themes.plans.reports import report_group_lines
 
-    write_lines(report_group_lines(ranking), output_path(spark, "html_ranking", "report"))
+    write_lines(report_group_lines(ranking), run_path(spark, "html_ranking", "report"))
     return ranking

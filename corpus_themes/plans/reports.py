@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from corpus_themes.functions.numbers import format_g12
 from corpus_themes.operators.indexing import dense_index
-from corpus_themes.plans.scoring import scoring_for
-from corpus_themes.session import dataset_tag, output_path
+from corpus_themes.plans.scoring import scoring_for, tables_state
+from corpus_themes.session import dataset_tag, output_path, run_path
 from corpus_themes.sources.sinks import (
     path_exists, read_analysis, write_analysis, write_lines, write_table,
 )
@@ -96,35 +96,35 @@ def corpus_topic_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored ranking.
     """
     ranking = scoring_for(spark, tables_dir).ranking
-    stored = write_table(ranking, output_path(spark, "corpus_topic_ranking", "table"))
-    write_lines(report_group_lines(stored), output_path(spark, "corpus_topic_ranking", "report"))
+    stored = write_table(ranking, run_path(spark, "corpus_topic_ranking", "table"))
+    write_lines(report_group_lines(stored), run_path(spark, "corpus_topic_ranking", "report"))
     return stored
 
 
 def report_group_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus topic report lines, heaviest topic first."""
     lines = report_group_lines(scoring_for(spark, tables_dir).ranking)
-    write_lines(lines, output_path(spark, "report_group_topics"))
+    write_lines(lines, run_path(spark, "report_group_topics"))
     return lines
 
 
 def report_document_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-document topic report lines."""
     lines = report_document_lines(scoring_for(spark, tables_dir).analysis)
-    write_lines(lines, output_path(spark, "report_document_topics"))
+    write_lines(lines, run_path(spark, "report_document_topics"))
     return lines
 
 
 def report_topic_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document -> topic -> term report lines."""
     lines = report_term_lines(scoring_for(spark, tables_dir).analysis)
-    write_lines(lines, output_path(spark, "report_topic_terms"))
+    write_lines(lines, run_path(spark, "report_topic_terms"))
     return lines
 
 
 def analysis_table_path(spark: SparkSession, tables_dir: str) -> str:
     """Where the stored analysis of one tables folder lives."""
-    return output_path(spark, "analysis", dataset_tag(tables_dir))
+    return output_path(spark, "analysis", dataset_tag(f"{tables_dir} {tables_state(spark, tables_dir)}"))
 
 
 def ontology_tfidf_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def ontology_tfidf_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def analysis_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the analysis table and return the rows read back from it."""
     analysis = scoring_for(spark, tables_dir).analysis
-    path = output_path(spark, "analysis_round_trip")
+    path = run_path(spark, "analysis_round_trip")
     write_analysis(analysis, path)
     return read_analysis(spark, path)
 
@@ -158,8 +158,8 @@ def topic_importance_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not path_exists(spark, f"{path}/_SUCCESS"):
         ontology_tfidf_analysis(spark, tables_dir)
     analysis = read_analysis(spark, path)
-    lines = write_table(all_report_lines(analysis), output_path(spark, "topic_reports", "lines"))
+    lines = write_table(all_report_lines(analysis), run_path(spark, "topic_reports", "lines"))
     for name in ("per_file", "per_group", "terms"):
         write_lines(lines.where(F.col("report") == name),
-                    output_path(spark, "topic_reports", name))
+                    run_path(spark, "topic_reports", name))
     return lines

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from corpus_themes.functions import text as T
 from corpus_themes.operators import scoring as S
 from corpus_themes.operators import weighting as W
+from corpus_themes.session import table_state
 from corpus_themes.sources.corpus import read_text_corpus
 from corpus_themes.sources.ontology import (
     normalize_ontology_terms, phrase_list, stop_word_list, topic_phrases,
 )
-from corpus_themes.sources.tables import read_table
+from corpus_themes.sources.tables import read_table, table_path
 
 
 @dataclass
@@ -117,22 +118,50 @@ class TopicScoring:
 _SCORINGS: dict = {}
 
 
+_CACHED_STATES: dict = {}
+
+
+def _fresh(rows: DataFrame, tables_dir: str, name: str) -> DataFrame:
+    """Cache ``rows``, after dropping a cached copy made before their table changed."""
+    spark = rows.sparkSession
+    key, state = (spark.sparkContext.applicationId, tables_dir, name), table_state(spark, table_path(tables_dir, name))
+    if _CACHED_STATES.get(key) != state:
+        rows.unpersist()
+        _CACHED_STATES[key] = state
+    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def load_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_text_corpus(read_table(spark, tables_dir, "report_texts"))
+    rows = read_text_corpus(read_table(spark, tables_dir, "report_texts"), persist=False)
+    return _fresh(rows, tables_dir, "report_texts")
 
 
 def load_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize_ontology_terms(read_table(spark, tables_dir, "ontology_terms"), cache=True)
+    rows = normalize_ontology_terms(read_table(spark, tables_dir, "ontology_terms"), cache=False)
+    return _fresh(rows, tables_dir, "ontology_terms")
 
 
 def load_stop_words(spark: SparkSession, tables_dir: str, list_name: str = "english") -> list[str]:
     return stop_word_list(read_table(spark, tables_dir, "stop_words"), list_name)
 
 
+def tables_state(spark: SparkSession, tables_dir: str) -> tuple:
+    """What tells whether the tables behind the scoring have changed."""
+    return tuple(table_state(spark, table_path(tables_dir, name))
+                 for name in ("report_texts", "ontology_terms", "stop_words"))
+
+
 def scoring_for(spark: SparkSession, tables_dir: str, merge_phrases: bool = True,
                 stop_list: str = "english") -> TopicScoring:
-    """The shared scoring stages of a tables folder (built once per session)."""
-    key = (spark.sparkContext.applicationId, tables_dir, merge_phrases, stop_list)
+    """The shared scoring stages of a tables folder, built anew when its tables change."""
+    folder = (spark.sparkContext.applicationId, tables_dir)
+    state = tables_state(spark, tables_dir)
+    for old in [k for k in _SCORINGS if k[0] == folder and k[1] != state]:
+        stages = _SCORINGS.pop(old)
+        for value in vars(stages).values():
+            if isinstance(value, DataFrame):
+                value.unpersist()
+    key = (folder, state, merge_phrases, stop_list)
     if key not in _SCORINGS:
         _SCORINGS[key] = TopicScoring(
             corpus=load_corpus(spark, tables_dir),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,19 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A new output folder, so that no run replaces the result of another."""
+    return output_path(spark, *parts, f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
+
+
+def table_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Size, number of files and modification time of a stored table."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = files.getContentSummary(where)
+    return summary.getLength(), summary.getFileCount(), files.getFileStatus(where).getModificationTime()
+
+
 def dataset_tag(tables_dir: str) -> str:
     """Short stable tag of a tables folder, to keep stored results apart per input."""
     import hashlib

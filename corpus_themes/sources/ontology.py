@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 # Allowed characters of a topic code or term: ASCII letters, digits, '_',
 # ASCII white space, '-' and '&'.
-ONTOLOGY_VALUE_PATTERN = "^[A-Za-z0-9_ \\t\\n\\r\\f\\x0B&\\-]*$"
+ONTOLOGY_VALUE_PATTERN = "^[A-Za-z0-9_ \\t\\n\\r\\f\\x0B&\\-]*\\z"
 
 # Upper bound on side data gathered to the driver (stop lists, phrase lists).
 MAX_SIDE_LIST = 100_000

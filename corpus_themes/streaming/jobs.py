@@ -203,7 +203,8 @@ def start_topic_mentions_daily(spark: SparkSession, tables_dir: str, available_n
         if by_term else F.create_map().cast("map<string,array<string>>")
 
     rows = stream_table(spark, tables_dir, "report_texts").where(F.col("doc_id").endswith(".txt"))
-    keyed = rows.withColumn("row_key", F.sha2(F.to_json(F.struct(*CORPUS_COLUMNS)), 256))
+    keyed = rows.withColumn("row_key", F.sha2(F.to_json(F.struct(
+        *CORPUS_COLUMNS, F.unix_micros("loaded_at").alias("loaded_us"))), 256))
     distinct = keyed.dropDuplicates(["row_key"])
     tokens = tokens_from_normalized(merge_phrases(normalize_text("text"), phrases), stop_words)
     mentions = F.flatten(F.transform(tokens, lambda t: F.coalesce(
@@ -234,18 +235,15 @@ def stream_topic_mentions_daily(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def start_change_lag_monitor(spark: SparkSession, tables_dir: str, available_now: bool = True,
-                             late_after_seconds: int = LATE_AFTER_SECONDS,
-                             disorder: str = "2 days"):
+                             late_after_seconds: int = LATE_AFTER_SECONDS):
     """Daily delivery delay of change notifications.
 
-    Redeliveries repeat the whole row, arrival time included, so the
-    deduplication key carries the event time and its state expires behind
-    the ``disorder`` watermark.
+    Redeliveries are dropped by ``change_id``, however late they come; there is no
+    watermark, which would drop late notices with them.
     """
     target, checkpoint = _place(spark, tables_dir, "change_lag_monitor")
     changes = (stream_table(spark, tables_dir, "report_changes")
-               .withWatermark("arrived_at", disorder)
-               .dropDuplicates(["change_id", "arrived_at"]))
+               .dropDuplicates(["change_id"]))
     lag_us = F.unix_micros("arrived_at") - F.unix_micros("changed_at")
     daily = changes.groupBy(F.to_date("arrived_at").alias("day")).agg(
         F.count("*").alias("n_changes"),
