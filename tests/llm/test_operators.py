@@ -11,11 +11,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_themes.llm import (
     bpe, divergence, fingerprints, hidden_markov, language, quality_model, replication,
     similarity_join, token_counts, toxicity,
 )
+from corpus_themes.llm.samples import sample_per_group
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 LONG = " ".join(f"w{i % 700}" for i in range(30_000))
@@ -273,3 +275,16 @@ def test_fingerprints(spark, odd, empty):
     assert len(row[0]) == 4 and row[1] == 0 and row[2] == 1
     assert fingerprints.edited_fingerprints(odd).count() == len(ODD)
     assert fingerprints.edited_fingerprints(empty).count() == 0
+
+
+def test_samples_take_the_rows_of_smallest_hash(spark):
+    rows = spark.range(20_000).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") % 100 == 0, "rare").when(F.col("id") % 100 == 1, None).otherwise("hot").alias("lang"))
+    rows = rows.unionByName(rows.where("doc_id < 50"))
+    got = {(r["lang"], r["doc_id"]) for r in sample_per_group(rows, "lang", 300).collect()}
+    hashed = sorted(tuple(r) for r in rows.distinct().where("lang is not null").select(
+        "lang", F.xxhash64("doc_id"), "doc_id").collect())
+    hot = [(g, i) for g, _, i in hashed if g == "hot"][:300]
+    assert got == set(hot) | {(g, i) for g, _, i in hashed if g == "rare"}
+    assert sample_per_group(rows.limit(0), "lang", 300).isEmpty()
