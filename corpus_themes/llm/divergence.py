@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from corpus_themes.llm.arrays import TextSlice, Words, mix, runs, text_slices, words_of
 from corpus_themes.operators.ranking import top_per_group
+from corpus_themes.session import stored
 
 COMMON_WORDS = 60  # most common words of a language that are compared
 LEAST_CHARACTERS = 200
@@ -106,7 +107,7 @@ def language_references(docs: DataFrame, common: int = COMMON_WORDS) -> dict[str
 
     The last share is that of all other words.  What is gathered is a few numbers a language.
     """
-    counts = _counts(docs)
+    counts = stored(_counts(docs), "histograms")  # read twice; the texts are counted once
     totals = counts.groupBy("lang", "kind").agg(F.sum("n").alias("n"))
     top = top_per_group(counts, ["lang", "kind"], [F.col("n").desc(), F.col("key")], common)
     found: dict[str, tuple] = {}
