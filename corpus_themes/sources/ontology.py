@@ -63,7 +63,9 @@ def ontology_file_records(ontology_files: DataFrame) -> DataFrame:
     or an empty body yields nothing.  Returns
     ``(file_id, file_name, uploaded_at, record_no, topic_cd, term)``.
     """
-    objects = F.regexp_extract_all(F.col("body"), F.lit(r"\{[^{}]*\}"), 0)
+    # Braces inside quoted values belong to the value; a quoted value ends on its line.
+    quoted_value = r'"(?:[^"\\\n]|\\.)*+"'
+    objects = F.regexp_extract_all(F.col("body"), F.lit(r'\{(?:[^{}"]++|' + quoted_value + r')*+\}'), 0)
     def string_field(name: str) -> F.Column:
         # JSON parsing would turn a number into text; only quoted values count.
         quoted = F.col("json").rlike(f'"{name}"\\s*:\\s*"')

@@ -32,3 +32,11 @@ def test_pages_keep_their_markup_and_ids(spark, tmp_path):
     first, second = (read_html_pages(read_page_folder(spark, str(tmp_path))).collect() for _ in range(2))
     assert sorted(r["html"] for r in first) == ["<p>a\nb</p>", "<p>c</p>"]
     assert {r["page_id"] for r in first} == {r["page_id"] for r in second}
+
+
+def test_braces_inside_ontology_values(spark, tmp_path):
+    (tmp_path / "terms.json").write_text(
+        '{"topic_cd": "clim", "term": "solar", "note": "x{y"}\n{"note": "a \\"}\\" b", "topic_cd": "clim", "term": "wind"}\n'
+        '{"topic_cd": "clim", "te\n{"topic_cd": "clim", "term": "tide"}\n{"topic_cd": "clim", "term": "wa')
+    found = read_ontology_files(read_ontology_path(spark, str(tmp_path))).collect()
+    assert {r["term"] for r in found} == {"solar", "wind", "tide"}
