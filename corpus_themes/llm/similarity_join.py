@@ -19,8 +19,11 @@ them, and the rare document with more empty blocks than that keeps them all.
 
 **Verification.**  Documents that share a block are compared exactly, first with
 the smallest one of the block.  Groups of copies thereby become one class in a
-number of comparisons that grows with the group, not with its square.  Only
-blocks that still hold several classes are compared further, between classes.
+number of comparisons that grows with the group, not with its square.  Crowded
+blocks are then compared with their most central document, the one that shares
+most with the others: edited copies may differ too much from each other, but link
+with the text they stem from.  Only blocks that still hold several classes are
+compared further, between classes.
 Where such a block is crowded, by a frequent passage or a much edited template,
 its documents are compared only if they share one of their rarest shingles, as
 any linked ones do.
@@ -269,15 +272,29 @@ def _rarest_shingles(members: DataFrame, hashes_of: Callable[[DataFrame], DataFr
             .where("place <= n - ceil(n * 4 / 5) + 1 and holders > 1").select("shingle", "set_id", "class"))
 
 
-def _open_pairs(shared: DataFrame, classes: DataFrame, sketches: DataFrame,
-                hashes_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Pairs of different classes that may link and share a block."""
+def _open_blocks(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(block, set_id, class, n)``: the rows of blocks that hold several classes."""
     named = shared.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "block", "set_id", F.coalesce("component", "set_id").alias("class"))
     open_blocks = (named.groupBy("block").agg(F.count("*").alias("n"), F.min("class").alias("low"),
                                               F.max("class").alias("high"))
                    .where("low <> high and n > 2").select("block", "n"))
-    rows = stored(named.join(open_blocks, "block"), "open-blocks")
+    return stored(named.join(open_blocks, "block"), "open-blocks")
+
+
+def _to_central(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs of each set of a crowded block with the block's most central set, between classes."""
+    crowded = rows.where(F.col("n") > CROWDED)
+    reach = crowded.groupBy("set_id").agg(F.sum("n").alias("reach"))
+    central = crowded.join(reach, "set_id").groupBy("block").agg(
+        F.max(F.struct("reach", "set_id", "class")).alias("top"))
+    return _to_leads(crowded.join(central, "block").where("class <> top.class").select(
+        "set_id", F.col("top.set_id").alias("lead")), sketches)
+
+
+def _open_pairs(rows: DataFrame, sketches: DataFrame,
+                hashes_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pairs of different classes that may link and share one of the open blocks ``rows``."""
     crowded = stored(rows.where(F.col("n") > CROWDED).select("set_id", "class").distinct(), "crowded-sets")
     return _across(rows.where(F.col("n") <= CROWDED), "block", sketches).unionByName(
         _across(_rarest_shingles(crowded, hashes_of), "shingle", sketches)).distinct()
@@ -303,9 +320,11 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     links = stored(_links(_to_leads(shared, sketches), hashes_of), "links")
     classes = connected_components(links.toDF("src", "dst"))
-    more = stored(_links(_open_pairs(shared, classes, sketches, hashes_of), hashes_of), "links")
-    if not more.isEmpty():
-        classes = connected_components(links.unionByName(more).toDF("src", "dst"))
+    for further in (_to_central, lambda rows, sketches: _open_pairs(rows, sketches, hashes_of)):
+        more = stored(_links(further(_open_blocks(shared, classes), sketches), hashes_of), "links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            classes = connected_components(links.toDF("src", "dst"))
 
     named = sets.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("class"))

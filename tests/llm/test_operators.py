@@ -89,6 +89,21 @@ def test_similarity_classes_equal_brute_force(spark, monkeypatch, crowded):
     assert got == brute_classes(texts)
 
 
+def test_copies_that_link_only_through_their_original(spark, monkeypatch):
+    """Edited copies of one text, further from each other than the limit, form one class."""
+    monkeypatch.setattr(similarity_join, "CROWDED", 4)
+    words = [f"word{i}" for i in range(200)]
+    texts = {0: " ".join(words)}
+    for i in range(1, 25):
+        edited = list(words)
+        for place in range(i, 200, 50):
+            edited[place] = f"edit{i}at{place}"
+        texts[i] = " ".join(edited)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r[0]: (r[1], r[2]) for r in similarity_join.similarity_classes(docs).collect()}
+    assert got == brute_classes(texts) and {c for _, c in got.values()} == {0}
+
+
 def test_similarity_classes_of_odd_rows(odd, empty):
     got = Counter(tuple(r) for r in similarity_join.similarity_classes(odd).collect())
     assert got[(6, 1, 6)] == 2 and got[(1, 0, 1)] == 1 and got[(3, 0, 3)] == 1
