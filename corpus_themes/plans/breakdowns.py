@@ -315,3 +315,28 @@ def topic_term_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     dated = sc.matches.join(sc.corpus.select("doc_id", "report_year"), "doc_id")
     return dated.groupBy("topic", "term", "report_year").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("n_docs"))
+
+
+def topic_weights_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic totals per declared language, with their share of the language's whole weight.
+
+    Reports without a language form the null group.
+    """
+    sc = scoring_for(spark, tables_dir)
+    totals = scores_with(spark, tables_dir, "lang").groupBy("lang", "topic").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("n_docs"))
+    whole = (sc.doc_weights.join(sc.corpus.select("doc_id", "lang"), "doc_id")
+             .groupBy("lang").agg(F.sum("total_weight").alias("lang_weight")))
+    shared = _null_safe_join(totals, whole, ["lang"]).withColumn("share", F.col("weight") / F.col("lang_weight"))
+    return rank_by_weight(shared, ["lang"]).select("lang", "topic", "weight", "n_docs", "share", "rank")
+
+
+def ontology_term_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First report year in which each issuer's reports match an ontology term.
+
+    Null when none of those reports has a year; unknown issuers form the null group.
+    """
+    sc = scoring_for(spark, tables_dir)
+    return (sc.matches.select("doc_id", "term")
+            .join(sc.corpus.select("doc_id", "issuer_id", "report_year"), "doc_id")
+            .groupBy("issuer_id", "term").agg(F.min("report_year").alias("first_year")))
