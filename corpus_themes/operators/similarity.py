@@ -1,16 +1,17 @@
-"""Set similarity at scale: MinHash banding, exact Jaccard checks, components.
+"""Set similarity at scale: candidates, exact Jaccard checks, components.
 
-Candidate pairs come from locality-sensitive hashing: documents whose MinHash
+Candidate pairs for listing come from locality-sensitive hashing: documents whose MinHash
 signatures agree on a whole band share a bucket.  Every candidate is then
 verified with the exact Jaccard index of the two token sets, so reported
-similarities are exact; only recall is probabilistic.  Identical sets are
+similarities are exact; only recall is probabilistic.  Links for clusters miss
+nothing: they come from the rarest tokens, which similar sets must share.  Identical sets are
 collapsed to one representative first, so a large group of copies never
 fills a bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpus_themes.operators.ranking import salted_join
@@ -75,6 +76,42 @@ def exact_jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.select("doc_a", "doc_b", (inter / union).alias("similarity"))
 
 
+def rarest_tokens(sets: DataFrame, threshold: float) -> DataFrame:
+    """``(term, doc_id, n)``: so many of each set's rarest tokens that similar sets share one."""
+    terms = (sets.select("doc_id", F.size("tokens").alias("n"), F.explode_outer("tokens").alias("term"))
+             .where(F.col("term").isNotNull()))
+    holders = terms.groupBy("term").agg(F.count("*").alias("holders"))
+    rare_first = Window.partitionBy("doc_id").orderBy("holders", "term")
+    # The small term keeps rounding from shortening the list.
+    enough = F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1
+    return (terms.join(holders, "term").withColumn("place", F.row_number().over(rare_first))
+            .where((F.col("place") <= enough) & (F.col("holders") > 1)).select("term", "doc_id", "n"))
+
+
+def connecting_links(sets: DataFrame, threshold: float) -> DataFrame:
+    """Links ``(src, dst)`` that connect exactly the sets that all similar pairs connect.
+
+    Each group of sets with a rare token in common is first compared with one of
+    its sets; only pairs that this leaves in different classes are compared then.
+    """
+    rows = stored(rarest_tokens(sets, threshold), "rarest-tokens")
+
+    def linked(pairs):
+        found = exact_jaccard(pairs.distinct(), sets).where(F.col("similarity") >= threshold)
+        return stored(found.select(F.col("doc_a").alias("src"), F.col("doc_b").alias("dst")), "links")
+
+    leads = rows.groupBy("term").agg(F.min("doc_id").alias("doc_a"))
+    links = linked(rows.join(leads, "term").where("doc_id <> doc_a").select("doc_a", F.col("doc_id").alias("doc_b")))
+    classes = connected_components(links).withColumnRenamed("node", "doc_id")
+    named = rows.join(classes, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    a, b = named.alias("a"), named.alias("b")
+    across = a.join(b, (F.col("a.term") == F.col("b.term")) & (F.col("a.doc_id") < F.col("b.doc_id"))
+                    & (F.col("a.component") != F.col("b.component"))
+                    & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * threshold - 1e-9))
+    return links.unionByName(linked(across.select(
+        F.col("a.doc_id").alias("doc_a"), F.col("b.doc_id").alias("doc_b"))))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` of every node that an edge ``(src, dst)`` names.
 

@@ -20,7 +20,7 @@ from corpus_themes.operators import modeling as M
 from corpus_themes.operators import weighting as W
 from corpus_themes.operators.indexing import dense_index
 from corpus_themes.operators.ranking import top_per_group
-from corpus_themes.operators.scoring import topic_term_pairs
+from corpus_themes.operators.scoring import BROADCAST_ONTOLOGY_LIMIT, bounded_broadcast, topic_term_pairs
 from corpus_themes.plans.scoring import TopicScoring, plain_tokens, scoring_for
 from corpus_themes.session import run_path
 from corpus_themes.sources.sinks import write_lines, write_table
@@ -173,7 +173,7 @@ def lda_online_fit(spark: SparkSession, tables_dir: str, seed: int = 42) -> Data
 def lda_ontology_alignment(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Relate each discovered topic to the ontology topics among its top terms."""
     topics = discovery_for(spark, tables_dir).topics(seed)
-    pairs = F.broadcast(topic_term_pairs(scoring_for(spark, tables_dir).pairs))
+    pairs = bounded_broadcast(topic_term_pairs(scoring_for(spark, tables_dir).pairs), BROADCAST_ONTOLOGY_LIMIT)
     return (topics.join(pairs.withColumnRenamed("topic", "onto_topic"), "term")
             .groupBy(F.col("topic").alias("lda_topic"), F.col("onto_topic").alias("topic"))
             .agg(F.sum("weight").alias("overlap"), F.count("*").cast("int").alias("n_terms")))
@@ -205,9 +205,13 @@ def lda_score_new_reports(spark: SparkSession, tables_dir: str,
 
 
 def lda_topic_count_selection(spark: SparkSession, tables_dir: str,
-                              ks: tuple[int, ...] = (5, 9, 13, 17), max_iter: int = 20,
+                              ks: tuple[int, ...] = (5, 9, 13, 17), max_iter: int = M.DEFAULT_ITERATIONS,
                               held_out: float = 0.2, seed: int = 42) -> DataFrame:
-    """Fit LDA for several ``k`` and compare held-out log perplexity (lower is better)."""
+    """Fit LDA for several ``k`` and compare held-out log perplexity (lower is better).
+
+    Uses the online optimiser: topics fitted by expectation-maximisation give some
+    words no probability at all, and their held-out perplexity is not a number.
+    """
     d = discovery_for(spark, tables_dir)
     train, test = d.features.randomSplit([1.0 - held_out, held_out], seed=seed)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
@@ -222,7 +226,7 @@ def lda_topic_count_selection(spark: SparkSession, tables_dir: str,
 
 
 def lda_seed_stability(spark: SparkSession, tables_dir: str, seeds: tuple[int, ...] = (42, 7, 2024),
-                       top_n: int = 20, max_iter: int = 25) -> DataFrame:
+                       top_n: int = 20, max_iter: int = M.DEFAULT_ITERATIONS) -> DataFrame:
     """How stable each topic's top terms are when LDA is refitted under other seeds.
 
     For every topic of the first seed's fit and every other seed: the topic of

@@ -8,6 +8,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -67,16 +68,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, schema: StructType | None = None) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint folder and read it back.
 
     Cuts the lineage: later stages reread the files when an executor is lost.
     Every call takes a folder of its own, so no result replaces another.
+    ``schema`` gives other types to read the same columns with.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(schema or df.schema).parquet(path)
 
 
 _LOCAL_OUTPUT_ROOT: list[str] = []

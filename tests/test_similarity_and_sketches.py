@@ -156,3 +156,29 @@ def test_text_export_rejects_repeated_names(spark, tmp_path):
     with pytest.raises(ValueError, match="a.txt"):
         write_text_files(docs, str(target))
     assert not target.exists()
+
+
+def test_clusters_miss_no_pair_at_the_limit(spark):
+    """Many pairs of exactly 0.8, some of them linked only through a third set."""
+    rng = random.Random(11)
+    sets = {}
+    for group in range(12):
+        words = [f"g{group}w{i}" for i in range(9)]
+        for k in range(8):
+            kept = rng.sample(words, 8) if k % 2 else list(words)
+            sets[f"d{group:02}-{k}"] = kept + ([f"own{group}x{k}"] if k % 3 == 0 else []) + ["common"]
+    parent = {d: d for d in sets}
+
+    def root(d):
+        return d if parent[d] == d else root(parent[d])
+
+    for a in sets:
+        for b in sets:
+            x, y = set(sets[a]), set(sets[b])
+            if a < b and 10 * len(x & y) >= 8 * len(x | y):
+                low, high = sorted((root(a), root(b)))
+                parent[high] = low
+    roots = [root(d) for d in sets]
+    want = {(d, root(d), roots.count(root(d))) for d in sets if roots.count(root(d)) > 1}
+    frame = spark.createDataFrame(list(sets.items()), "doc_id string, tokens array<string>")
+    assert {tuple(r) for r in duplicates.near_clusters(frame).collect()} == want
