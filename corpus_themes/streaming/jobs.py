@@ -19,11 +19,11 @@ from corpus_themes.operators.weighting import term_frequencies
 from corpus_themes.plans.curation import apply_changes, deciding_changes
 from corpus_themes.plans.pages import page_texts
 from corpus_themes.plans.scoring import load_corpus, load_pairs, load_stop_words
-from corpus_themes.session import dataset_tag, output_path
+from corpus_themes.session import dataset_tag, output_path, run_path
 from corpus_themes.sources.corpus import CORPUS_COLUMNS, PAGE_COLUMNS
 from corpus_themes.sources.ontology import phrase_list, term_topics
 from corpus_themes.sources.tables import stream_table
-from corpus_themes.sources.sinks import path_exists
+from corpus_themes.sources.sinks import path_exists, write_table
 from corpus_themes.streaming.state import VersionedTable
 
 LATE_AFTER_SECONDS = 24 * 3600
@@ -89,37 +89,34 @@ def stream_html_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- change feed
 
 
+DECISIONS = "change_id long, doc_id string, op string, changed_at timestamp"
+
+
 def start_corpus_merge(spark: SparkSession, tables_dir: str, available_now: bool = True):
-    """Apply change notifications to the corpus as they arrive.
+    """Keep the deciding change of each document as notifications arrive.
 
-    State is the deciding change per document (latest ``changed_at``, then
-    highest change id), so a late notice never overrides a newer one and a
-    redelivered notice changes nothing.
+    That is the one of latest ``changed_at``, then highest change id, so a late
+    notice never overrides a newer one and a redelivered notice changes nothing.
+    No report text is stored here: the corpus is merged when it is read.
     """
     target, checkpoint = _place(spark, tables_dir, "corpus_merge")
     decisions = VersionedTable(spark, f"{target}/decisions")
-    merged = VersionedTable(spark, f"{target}/corpus")
-    corpus = load_corpus(spark, tables_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = decisions.read(batch_id, "change_id long, doc_id string, op string, changed_at timestamp")
+        previous = decisions.read(batch_id, DECISIONS)
         known = batch.select("change_id", "doc_id", "op", "changed_at").unionByName(previous)
         decisions.write(deciding_changes(known), batch_id)
-        merged.write(apply_changes(corpus, decisions.read(batch_id + 1)), batch_id)
 
     return _start(stream_table(spark, tables_dir, "report_changes"), checkpoint, handle,
-                  available_now), merged
+                  available_now), decisions
 
 
 def stream_corpus_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The corpus with the change feed applied continuously."""
-    query, merged = start_corpus_merge(spark, tables_dir)
+    """The current corpus, reports loaded since the last notice included, with the change feed applied."""
+    query, decisions = start_corpus_merge(spark, tables_dir)
     _drain(query)
-    result = merged.read()
-    if result is None:
-        return apply_changes(load_corpus(spark, tables_dir), spark.createDataFrame(
-            [], "change_id long, doc_id string, op string, changed_at timestamp"))
-    return result
+    merged = apply_changes(load_corpus(spark, tables_dir), decisions.read(schema=DECISIONS))
+    return write_table(merged, run_path(spark, "stream_merged_corpus"))
 
 
 # ---------------------------------------------------------------- term counts
