@@ -1,5 +1,7 @@
 """Streaming jobs end where their batch counterparts are, and resume cleanly."""
 
+import datetime as dt
+
 import pytest
 
 from corpus_themes.plans import curation, pages, scoring
@@ -92,3 +94,21 @@ def test_late_older_change_does_not_override(spark, tmp_path):
                    folder / "report_changes_late.parquet")
     second = {r.doc_id for r in ST.stream_corpus_merge(spark, str(folder)).collect()}
     assert second == first
+
+
+def test_merged_corpus_holds_reports_loaded_later(spark, tmp_path):
+    """Made-up rows: the table grows while no new change notice arrives."""
+    def write(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+
+    def load(doc):
+        write("report_texts", [(doc, 1, 2020, "annual", "en", "text", dt.datetime(2024, 1, 1))],
+              "doc_id string, issuer_id long, report_year int, kind string, lang string, text string, loaded_at timestamp")
+
+    load("a.txt")
+    load("gone.txt")
+    write("report_changes", [(1, "gone.txt", 1, "delete", dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2))],
+          "change_id long, doc_id string, issuer_id long, op string, changed_at timestamp, arrived_at timestamp")
+    assert [r.doc_id for r in ST.stream_corpus_merge(spark, str(tmp_path)).collect()] == ["a.txt"]
+    load("b.txt")
+    assert sorted(r.doc_id for r in ST.stream_corpus_merge(spark, str(tmp_path)).collect()) == ["a.txt", "b.txt"]
