@@ -153,13 +153,16 @@ def _block_rows(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def _shared_blocks(rows: DataFrame) -> DataFrame:
-    """Block rows that several sets share, each with the block's smallest set."""
-    by_set = Window.partitionBy("block").orderBy("set_id")
+    """Block rows that several sets share, once each, with the block's smallest set.
+
+    Copies of a text in several tasks repeat its rows, so a block is shared if
+    its smallest and largest set differ, not if it has several rows.
+    """
+    block = Window.partitionBy("block")
+    by_set = block.orderBy("set_id")
     marked = rows.select("block", "set_id", F.first("set_id").over(by_set).alias("lead"),
-                         F.lead("set_id").over(by_set).alias("next"),
-                         F.lag("set_id").over(by_set).alias("last"))
-    return marked.where("(set_id <> lead or next <> set_id) and not (last <=> set_id)").select(
-        "block", "set_id", "lead")
+                         F.lag("set_id").over(by_set).alias("last"), F.max("set_id").over(block).alias("top"))
+    return marked.where("lead <> top and not (last <=> set_id)").select("block", "set_id", "lead")
 
 
 def _described(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:

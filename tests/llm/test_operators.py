@@ -104,6 +104,16 @@ def test_copies_that_link_only_through_their_original(spark, monkeypatch):
     assert got == brute_classes(texts) and {c for _, c in got.values()} == {0}
 
 
+def test_exact_copies_in_several_tasks_link_with_an_edited_copy(spark):
+    rows = []
+    for group in range(8):
+        text = " ".join(f"g{group}w{i}" for i in range(100))
+        rows += [(100 * group + i, text) for i in range(20)] + [(100 * group + 20, text.replace("w50 ", "edited "))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4, "doc_id")
+    got = similarity_join.similarity_classes(docs).collect()
+    assert len(got) == len(rows) and all(r["component_id"] == r["doc_id"] // 100 * 100 for r in got)
+
+
 def test_similarity_classes_of_odd_rows(odd, empty):
     got = Counter(tuple(r) for r in similarity_join.similarity_classes(odd).collect())
     assert got[(6, 1, 6)] == 2 and got[(1, 0, 1)] == 1 and got[(3, 0, 3)] == 1
