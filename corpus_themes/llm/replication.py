@@ -4,7 +4,8 @@ Every document of a source is repeated ``rate`` times on average, where the rate
 takes the source from its present share of the rows to its target share.  The
 number of copies is drawn by inverting the Poisson distribution at a number
 that depends on the document and the seed only, so a rerun or a retried task
-repeats the same rows, and no document needs to know of another.  The copies are
+repeats the same rows, and no document needs to know of another.  High rates are
+split over several such draws, whose sum has the Poisson distribution too.  The copies are
 then dealt over all partitions and ordered within them by a hash: a global
 shuffle that no source, however large, can clog.
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from corpus_themes.operators.ranking import salted_join
 
-MAX_RATE = 200.0  # a document is not repeated more often than this, on average
+DRAW_RATE = 200.0  # mean of a single draw; higher rates are the sum of several draws
 SMALL_SOURCES = 10_000  # rows up to which the table of rates is broadcast
 
 
@@ -64,7 +65,7 @@ def source_rates(docs: DataFrame, source_col: str, targets: DataFrame | None,
     rows = float(total if total is not None else sums["all_rows"] or 0)
     weights = float(sums["all_weights"] or 0) or 1.0
     rate = F.col("weight") / F.lit(weights) * F.lit(rows) / F.col("rows")
-    return weighted.select("source", F.least(rate, F.lit(MAX_RATE)).alias("rate"))
+    return weighted.select("source", rate.alias("rate"))
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame | None = None, total: float | None = None,
@@ -76,17 +77,23 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, total: float
     Repeated rows draw the same number of copies.  An empty table stays empty.
     """
     kept = [c for c in docs.columns if c != "copy"]
+    draws = F.greatest(F.ceil(F.col("rate") / DRAW_RATE), F.lit(1)).cast("int")
     rates = source_rates(docs, source_col, targets, total).select(
         F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()).alias("_source_key"),
-        poisson_steps(F.col("rate")).alias("_steps"))
+        draws.alias("_draws"), poisson_steps(F.col("rate") / draws).alias("_steps"))
     keyed = docs.select(*kept, F.xxhash64(F.coalesce(F.col(source_col).cast("string"), F.lit("")),
                                           F.col(source_col).isNull()).alias("_source_key"))
     if rates.count() <= SMALL_SOURCES:
         joined = keyed.join(F.broadcast(rates), "_source_key")
     else:
         joined = salted_join(keyed, rates, "_source_key")
-    drawn = unit_interval(F.col(id_col), F.lit(seed))
-    copies = F.size(F.filter("_steps", lambda step: step <= drawn))
+
+    def drawn(*parts: Column) -> Column:
+        number = unit_interval(F.col(id_col), F.lit(seed), *parts)
+        return F.size(F.filter("_steps", lambda step: step <= number))
+
+    further = F.aggregate(F.sequence(F.lit(2), F.col("_draws")), F.lit(0), lambda n, i: n + drawn(i))
+    copies = drawn() + F.when(F.col("_draws") > 1, further).otherwise(0)
     repeated = (joined.withColumn("_copies", copies).where("_copies > 0")
                 .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*kept, "copy"))
     place = F.xxhash64(F.col(id_col), F.col("copy"), F.lit(seed + 1))

@@ -238,6 +238,12 @@ def test_sources_meet_their_weights(spark, odd, empty):
     assert replication.mix_sources(empty).count() == 0
 
 
+def test_a_tiny_source_meets_its_weight(spark):
+    docs = spark.range(20_004).selectExpr("id as doc_id", "if(id < 4, 'tiny', 'large') as source")
+    n = {r[0]: r[1] for r in replication.mix_sources(docs).groupBy("source").count().collect()}
+    assert n["tiny"] == pytest.approx(10_002, rel=0.05) and n["large"] == pytest.approx(10_002, rel=0.05)
+
+
 def test_model_counts_and_probabilities(spark, odd, empty):
     rng = random.Random(8)
     rows = [(i, made_up_text(rng, [f"{'xy'[i % 2]}{j}" for j in range(40)], 50, "")) for i in range(280)]
