@@ -13,13 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_themes.llm import bpe, language, quality_model, replication, similarity_join
+from corpus_themes.llm.samples import held_out
 from corpus_themes.session import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language: those that are null, empty or have no letter."""
-    named = language.identify(docs, docs.select("doc_id", "text", "lang"))
-    return named.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Drop documents in no known language, and name the language of those that lack it.
+
+    How far a text may be from the known languages follows from good texts kept from learning.
+    """
+    good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select("doc_id")
+    apart = held_out()
+    named = language.identify(docs, docs.where(~apart).select("doc_id", "text", "lang"),
+                              docs.where(apart & F.col("lang").isNotNull()).join(good, "doc_id", "left_semi"))
+    return named.where(F.col("lang_pred") != language.UNKNOWN).withColumn(
+        "lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

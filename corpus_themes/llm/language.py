@@ -25,6 +25,9 @@ PER_LANGUAGE = 500  # training documents a language
 BUCKETS = 2048  # features that byte sequences are hashed to
 AMBIGUOUS = 0.6  # score under which a prediction is flagged
 UNKNOWN = "und"
+CLEAN_QUANTILE = 0.999  # of clean texts' losses
+SLACK = 1.05  # times that quantile is still a known language
+LEAST_CHARACTERS = 40  # shorter texts get their nearest language: their loss says little
 
 # Lower-case ASCII letters, and one sign for all that is neither a letter nor beyond ASCII.
 _PLAIN = np.full(256, 32, np.uint32)
@@ -90,21 +93,38 @@ def fit(docs: DataFrame, per_language: int = PER_LANGUAGE) -> tuple[list[str], n
     return langs, code, np.linalg.solve(gram, target)
 
 
-def decode(outputs: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nearest codeword of each row of bit predictions, and how sure it is (0 to 1)."""
+def decode(outputs: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nearest codeword of each row of bit predictions, how sure it is (0 to 1), and its loss a bit."""
     loss = np.exp(-np.clip(outputs[:, None, :] * code[None], -2, 2)).sum(axis=2)
     weight = np.exp(loss.min(axis=1, keepdims=True) - loss)
-    return loss.argmin(axis=1), 1 / weight.sum(axis=1)
+    return loss.argmin(axis=1), 1 / weight.sum(axis=1), loss.min(axis=1) / code.shape[1]
 
 
-def identify(docs: DataFrame, training: DataFrame) -> DataFrame:
+def farthest(clean: DataFrame, code: np.ndarray, weights: np.ndarray) -> float:
+    """Loss a bit beyond which a text is in no known language, from ``clean`` texts not learnt from."""
+    def measure(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                profile = gram_profile(batch.column(0).slice(start, 500))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(decode(profile @ weights[:-1] + weights[-1], code)[2])], ["loss"])
+
+    losses = clean.where(F.length("text") >= LEAST_CHARACTERS).select("text").mapInArrow(measure, "loss double")
+    bound = losses.agg(F.percentile_approx("loss", CLEAN_QUANTILE, 10_000)).first()[0]
+    return float("inf") if bound is None else bound * SLACK
+
+
+def identify(docs: DataFrame, training: DataFrame, clean: DataFrame | None = None) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``ambiguous`` added.
 
     ``training`` holds ``(doc_id, text, lang)``.  Texts that are null or have no letter, and
-    all texts when there is nothing to learn from, are ``und`` with score 0.
+    all texts when there is nothing to learn from, are ``und`` with score 0.  So are
+    texts further from every language than those of ``clean``, which ``training`` must
+    lack; without it, each text gets its nearest language.
     Input columns of these names are replaced; all others are kept.
     """
     langs, code, weights = fit(training)
+    limit = farthest(clean, code, weights) if clean is not None and langs else float("inf")
     kept = docs.drop("lang_pred", "score", "ambiguous")
     at = kept.columns.index("text")
 
@@ -113,8 +133,10 @@ def identify(docs: DataFrame, training: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
                 profile = gram_profile(rows.column(at))
-                best, score = decode(profile @ weights[:-1] + weights[-1], code)
-                readable = [bool(langs and _LETTER.search(t.as_py() or "")) for t in rows.column(at)]
+                best, score, loss = decode(profile @ weights[:-1] + weights[-1], code)
+                texts = [t.as_py() or "" for t in rows.column(at)]
+                readable = [bool(langs and _LETTER.search(t) and (far <= limit or len(t) < LEAST_CHARACTERS))
+                            for t, far in zip(texts, loss)]
                 names = [langs[i] if ok else UNKNOWN for i, ok in zip(best, readable)]
                 score = np.where(readable, score, 0.0)
                 yield pa.RecordBatch.from_arrays(

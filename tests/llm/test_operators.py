@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_themes.llm import (
     bpe, divergence, fingerprints, hidden_markov, language, quality_model, replication,
     similarity_join, token_counts, toxicity,
@@ -159,6 +160,19 @@ def test_languages_are_told_apart_on_unseen_texts(spark, odd, empty):
     assert {r["lang_pred"] for r in language.identify(odd, empty).collect()} == {"und"}
 
 
+def test_pipeline_drops_unknown_languages_and_names_missing_ones(spark, tmp_path):
+    rng = random.Random(2)
+    words = {"en": "the of and that with thing there".split(), "de": "und der nicht schön über einen".split()}
+    rows = [(i, made_up_text(rng, words[lang], 40), None if i % 10 == 0 else lang, "a")
+            for i in range(600) for lang in [("en", "de")[i % 4 // 2]]]
+    rows += [(i, made_up_text(rng, "жук кпщ вйцг zxqj qqxv".split(), 40), None, "a") for i in range(600, 603)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    spark.range(600).selectExpr("id as doc_id", "1 as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, docs, str(tmp_path)).collect()}
+    assert not {600, 601, 602} & set(kept) and len(kept) >= 595
+    assert all(lang == ("en", "de")[i % 4 // 2] for i, lang in kept.items())
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark, odd, empty):
     rng = random.Random(2)
     words = [f"word{i}" for i in range(60)]
