@@ -8,8 +8,8 @@ smoothed count within the class, where all unseen words share one count.
 
 Word counts come from all training texts (see ``blocks``).  The states are trained with
 Baum-Welch: tasks sum the expected counts of their texts, and Spark adds these up.
-Each pass takes twice as many texts as the one before, none of them seen yet, until
-all are used.  Scoring runs the scaled forward recursion over the whole text, which
+The first passes take growing shares of the texts, to find good states at little cost;
+the last ones take all training texts.  Scoring runs the scaled forward recursion over the whole text, which
 gives its exact probability under the model.
 """
 
@@ -35,7 +35,8 @@ END = HEAD  # the sign that closes a text
 SIGNS = HEAD + 1 + CLASSES
 BLOCK_WORDS = 4_000_000
 GROUP_CELLS = 300_000  # signs of the texts that are recursed over together
-PASSES = 7  # of Baum-Welch; the first takes 1/64 of the texts, the last one half
+GROWING_PASSES = 6  # of Baum-Welch; the first takes 1/64 of the texts, the last one quarter
+FULL_PASSES = 3  # that follow, each over all texts
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -183,7 +184,8 @@ def expected_counts(model: tuple, sizes: np.ndarray, signs: np.ndarray) -> tuple
     return ahead[0].sum(axis=0), steps * step, emitted
 
 
-def train(texts: DataFrame, states: int = STATES, passes: int = PASSES) -> tuple:
+def train(texts: DataFrame, states: int = STATES, growing: int = GROWING_PASSES,
+          full: int = FULL_PASSES) -> tuple:
     """Start, step and emission probabilities, from the texts that are not held out."""
     draw = np.random.default_rng(11)
     start = np.full(states, 1 / states)
@@ -192,8 +194,8 @@ def train(texts: DataFrame, states: int = STATES, passes: int = PASSES) -> tuple
     step /= step.sum(axis=1, keepdims=True)
     emit = draw.dirichlet(np.full(SIGNS, 2.0), states)
     width = 1 + states + SIGNS  # of a state's counts: start, steps, emissions
-    part = F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(1 << (passes - 1)))
-    for i in range(passes):
+    part = F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(1 << growing))
+    for i in range(growing + full):
         model = (start, step, emit)
 
         def gather(batches, model=model):
@@ -205,7 +207,7 @@ def train(texts: DataFrame, states: int = STATES, passes: int = PASSES) -> tuple
             place = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total.ravel()[place])], ["place", "n"])
 
-        taken = (part >= (1 << i - 1 if i else 0)) & (part < (1 << i))
+        taken = (part >= (1 << i - 1 if i else 0)) & (part < (1 << i)) if i < growing else F.lit(True)
         sums = texts.where(~F.col("held_out") & taken).select("n_tokens", "signs").mapInArrow(
             gather, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
         counts = np.zeros(states * width)

@@ -276,6 +276,13 @@ def test_model_counts_and_probabilities(spark, odd, empty):
     assert hidden_markov.score_texts(empty).count() == 0
 
 
+def test_states_rest_on_all_training_texts(spark):
+    docs = spark.range(200).selectExpr("id as doc_id", "repeat(concat('w', id, ' '), 50) as text", "false as held_out")
+    texts, n = hidden_markov._signs(docs)
+    emit = hidden_markov.train(texts, states=1)[2]
+    assert emit[0, :200] == pytest.approx(np.full(200, 50 / n), rel=0.02)
+
+
 def test_forward_recursion_sums_over_all_paths():
     draw = np.random.default_rng(1)
     start, step = draw.dirichlet([1, 1]), draw.dirichlet([1, 1], 2)
