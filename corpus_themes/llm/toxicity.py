@@ -59,9 +59,13 @@ def _logits(weights: np.ndarray, bias: float, bucket: np.ndarray, first: np.ndar
     return np.add.reduceat(weights[bucket], first) + bias if len(first) else np.zeros(0)
 
 
-def fit(docs: DataFrame, per_label: int = PER_LABEL, rounds: int = 150) -> tuple[np.ndarray, float]:
-    """Word weights and bias from ``(doc_id, text, toxic)``, by gradient descent (Adam)."""
-    known = docs.where("toxic is not null and text is not null")
+def fit(texts: DataFrame, labels: DataFrame, per_label: int = PER_LABEL, rounds: int = 150) -> tuple[np.ndarray, float]:
+    """Word weights and bias from texts and their labels, by gradient descent (Adam).
+
+    The sample is drawn from ids and labels alone; only its texts leave the scan.
+    """
+    known = labels.where("toxic is not null").select("doc_id", "toxic").distinct().join(
+        texts.where("text is not null").select("doc_id"), "doc_id", "left_semi")
     chosen = sample_per_group(known, "toxic", per_label)
 
     def split(batches):
@@ -80,7 +84,7 @@ def fit(docs: DataFrame, per_label: int = PER_LABEL, rounds: int = 150) -> tuple
                 [pa.array(labels, pa.int32()), pa.array(buckets, pa.binary()), pa.array(lengths, pa.binary())],
                 ["toxic", "buckets", "lengths"])
 
-    rows = known.join(F.broadcast(chosen), ["doc_id", "toxic"], "left_semi").select(
+    rows = texts.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         F.col("toxic").cast("int"), "text").mapInArrow(split, "toxic int, buckets binary, lengths binary").toArrow()
     return learn(rows.column("toxic").to_numpy(),
                  [np.frombuffer(x.as_buffer(), np.int32) for x in rows.column("buckets")],
@@ -127,14 +131,15 @@ def learn(label: np.ndarray, buckets: list[np.ndarray], lengths: list[np.ndarray
     return weights, float(bias)
 
 
-def score_toxicity(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``score``, ``predicted`` and ``offending`` added.
 
-    ``training`` holds ``(doc_id, text, toxic)``.  ``offending`` lists the sentences that alone
-    would make a document toxic.  Null, empty and wordless texts score 0.  Input
-    columns of these names are replaced; all others are kept.
+    The fit learns from ``texts`` (doc_id, text) and ``labels`` (doc_id, toxic).  ``offending`` lists the
+    sentences that alone would make a document toxic.  Null, empty and wordless texts score 0.
+    Repeated rows get the same result each, and an empty table an empty one; without labels of both
+    kinds nothing is toxic.  Input columns of these names are replaced; all others are kept.
     """
-    weights, bias = fit(training)
+    weights, bias = fit(texts, labels)
     model = docs.sparkSession.sparkContext.broadcast((weights.astype(np.float32), bias))
     kept = docs.drop("score", "predicted", "offending")
     at = kept.columns.index("text")
@@ -165,5 +170,4 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every text of ``documents``, learnt from three quarters of ``labels``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out())
-    training = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").distinct(), "doc_id")
-    return score_toxicity(docs.select("doc_id", held_out().alias("held_out"), "text"), training).drop("text")
+    return score_toxicity(docs.select("doc_id", held_out().alias("held_out"), "text"), docs, labels).drop("text")

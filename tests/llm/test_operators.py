@@ -181,13 +181,14 @@ def test_toxic_sentences_are_found_from_document_labels(spark, odd, empty):
         text = made_up_text(rng, words, 60)
         rows.append((i, text + " You utter blockhead go away." if i % 4 == 0 else text, int(i % 4 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    scored = toxicity.score_toxicity(docs.where("doc_id >= 400"), docs.where("doc_id < 400")).collect()
+    scored = toxicity.score_toxicity(docs.where("doc_id >= 400"), docs, docs.where("doc_id < 400")).collect()
     assert sum(r["predicted"] != r["toxic"] for r in scored) <= 4
     offending = [s for r in scored for s in r["offending"]]
     assert sum("blockhead" in s for s in offending) >= 0.9 * len(offending) > 0
-    strange = toxicity.score_toxicity(odd, docs)
+    strange = toxicity.score_toxicity(odd, docs, docs)
     assert strange.count() == len(ODD) and strange.where("score is null or score > 1").count() == 0
-    assert toxicity.score_toxicity(odd, empty.selectExpr("doc_id", "text", "1 as toxic")).where("predicted = 1").count() == 0
+    assert toxicity.score_toxicity(odd, odd, empty.selectExpr("doc_id", "1 as toxic")).where("predicted = 1").count() == 0
+    assert toxicity.score_toxicity(empty, docs, docs).count() == 0
 
 
 def brute_rules(text):
