@@ -14,9 +14,14 @@ shingles at most.  A sketch with more blocks than that must agree with the
 other one in some block.  Sizes fall into bands that grow by a quarter, each with
 its own number of blocks; a link's documents lie in the same band or in
 neighbouring ones, so a document is sketched for its own band and for the one
-below.  Empty blocks say nothing and are left out; ``SPARE`` blocks make up for
+below.  Empty blocks say nothing and are left out; spare blocks make up for
 them, and the rare document with more empty blocks than that keeps them all.
 
+**Crowds.**  Thanks to the spare blocks, linked documents agree in several blocks.  One of these is
+enough to find them, so each document leaves out as many of its most crowded blocks as it has
+spare ones beyond its empty ones.  Passages that many documents share fill few blocks of each, and
+these are the ones to go.
+
 **Verification.**  Documents that share a block are compared exactly, first with
 the smallest one of the block.  Groups of copies thereby become one class in a
 number of comparisons that grows with the group, not with its square.  Crowded
@@ -73,15 +78,17 @@ def set_id(hashes: np.ndarray) -> int:
                .view(np.int64)[0])
 
 
-def sketch_blocks(hashes: np.ndarray) -> np.ndarray:
+def sketch_blocks(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the blocks of a set's sketches, each naming band, block and content.
 
-    Sets of under four shingles link with equal sets only and have no blocks.
+    The second array tells how many blocks of that band the set can do without.  The
+    lowest bit of a key tells neighbouring bands apart.  Sets of under four
+    shingles link with equal sets only and have no blocks.
     """
     if len(hashes) < 4:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int8)
     own = int(np.searchsorted(BAND_TOPS, len(hashes)))
-    keys = []
+    keys, extra = [], []
     for band in {own, max(own - 1, 0)}:
         differing = int(BAND_TOPS[band]) // 4
         spare = spare_blocks(differing)
@@ -94,12 +101,15 @@ def sketch_blocks(hashes: np.ndarray) -> np.ndarray:
         content = np.bitwise_xor.reduceat(spread[order], first)
         number = block[first]
         # A link agrees in more blocks than are empty here, unless too many are.
-        if n - len(first) > spare:
+        needless = spare - (n - len(first))
+        if needless < 0:
             full = np.zeros(n, np.uint64)
             full[number] = content
-            content, number = full, np.arange(n)
-        keys.append(mix(content + mix(number.astype(np.uint64) * np.uint64(4096) + np.uint64(band))))
-    return np.concatenate(keys)
+            content, number, needless = full, np.arange(n), 0
+        key = mix(content + mix(number.astype(np.uint64) * np.uint64(4096) + np.uint64(band)))
+        keys.append(key & ~np.uint64(1) | np.uint64(band & 1))
+        extra.append(np.full(len(key), min(needless, 127), np.int8))
+    return np.concatenate(keys), np.concatenate(extra)
 
 
 def parity_bits(hashes: np.ndarray) -> np.ndarray:
@@ -109,12 +119,25 @@ def parity_bits(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(batch row, set id, shingle hashes) of each document; -1 starts a batch."""
+def _sets(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Rows of a few MB of text at a time, with the shingle hashes of each."""
     for batch in batches:
         for part in text_slices(batch.column(column)):
-            for i, hashes in enumerate(shingles(words_of(part), SHINGLE_WORDS)):
-                yield part.first + i, set_id(hashes), hashes
+            yield batch.slice(part.first, part.last - part.first), list(shingles(words_of(part), SHINGLE_WORDS))
+
+
+def _new_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """Set ids and hashes of the texts in the first column, each set once for a task."""
+    seen = set()  # a large group of copies counts once
+    for _, found in _sets(batches, 0):
+        new = []
+        for hashes in found:
+            number = set_id(hashes)
+            if number not in seen:
+                seen.add(number)
+                new.append((number, hashes))
+        if new:
+            yield new
 
 
 def document_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -122,11 +145,10 @@ def document_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     schema = f"doc_id {dict(docs.dtypes)[id_col]}, text_key long, n_shingles long, set_id long"
 
     def describe(batches):
-        for batch in batches:
-            found = list(_sets(iter([batch]), 2))
+        for rows, found in _sets(batches, 2):
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([len(x[2]) for x in found], pa.int64()),
-                 pa.array([x[1] for x in found], pa.int64())],
+                [rows.column(0), rows.column(1), pa.array([len(x) for x in found], pa.int64()),
+                 pa.array(map(set_id, found), pa.int64())],
                 ["doc_id", "text_key", "n_shingles", "set_id"])
 
     return docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"),
@@ -134,35 +156,35 @@ def document_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def _block_rows(docs: DataFrame, text_col: str) -> DataFrame:
-    """``(block, set_id)``: the sketch blocks of every distinct set of a task."""
+    """``(block, set_id, extra)``: the sketch blocks of every distinct set of a task."""
     def sketch(batches):
-        seen = set()  # a large group of copies sends its blocks once per task
-        for batch in batches:
-            blocks, ids = [], []
-            for _, sid, hashes in _sets(iter([batch]), 0):
-                if sid not in seen:
-                    seen.add(sid)
-                    blocks.append(sketch_blocks(hashes))
-                    ids.append(np.full(len(blocks[-1]), sid, np.int64))
-            if blocks:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(blocks).view(np.int64)), pa.array(np.concatenate(ids))],
-                    ["block", "set_id"])
+        for new in _new_sets(batches):
+            blocks, extra = zip(*(sketch_blocks(hashes) for _, hashes in new))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(blocks).view(np.int64)),
+                 pa.array(np.repeat(np.array([number for number, _ in new], np.int64), list(map(len, blocks)))),
+                 pa.array(np.concatenate(extra))], ["block", "set_id", "extra"])
 
-    return docs.select(text_col).mapInArrow(sketch, "block long, set_id long")
+    return docs.select(text_col).mapInArrow(sketch, "block long, set_id long, extra byte")
 
 
 def _shared_blocks(rows: DataFrame) -> DataFrame:
-    """Block rows that several sets share, once each, with the block's smallest set.
+    """Block rows ``(block, set_id, lead)`` that several sets share, less those they can do without.
 
     Copies of a text in several tasks repeat its rows, so a block is shared if
-    its smallest and largest set differ, not if it has several rows.
+    its smallest and largest set differ, not if it has several rows.  ``lead`` is the smallest set
+    of a block.
     """
     block = Window.partitionBy("block")
-    by_set = block.orderBy("set_id")
-    marked = rows.select("block", "set_id", F.first("set_id").over(by_set).alias("lead"),
-                         F.lag("set_id").over(by_set).alias("last"), F.max("set_id").over(block).alias("top"))
-    return marked.where("lead <> top and not (last <=> set_id)").select("block", "set_id", "lead")
+    marked = rows.select("*", F.lag("set_id").over(block.orderBy("set_id")).alias("last"),
+                         F.min("set_id").over(block).alias("low"), F.max("set_id").over(block).alias("top"))
+    shared = stored(marked.where("low <> top and not (last <=> set_id)").select(
+        "block", "set_id", "extra", F.count("*").over(block).alias("crowd")), "crowded-blocks")
+    # Linked sets keep the least crowded block that they agree in.
+    of_set = Window.partitionBy("set_id", F.col("block").bitwiseAND(F.lit(1))).orderBy(F.desc("crowd"), "block")
+    kept = shared.withColumn("place", F.row_number().over(of_set)).where("place > extra").select("block", "set_id")
+    return kept.select("*", F.min("set_id").over(block).alias("lead"), F.max("set_id").over(block).alias("top")).where(
+        "lead <> top").drop("top")
 
 
 def _described(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
@@ -171,19 +193,12 @@ def _described(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
     A text that several tasks hold comes once from each of them.
     """
     def collect(batches):
-        seen = set()
-        for batch in batches:
-            ids, bits, hashes = [], [], []
-            for _, sid, values in _sets(iter([batch]), 0):
-                if sid not in seen:
-                    seen.add(sid)
-                    ids.append(sid)
-                    bits.append(parity_bits(values))
-                    hashes.append(values.tobytes())
-            sketches = np.array(bits, np.int64).reshape(-1, SKETCH_LONGS)
+        for new in _new_sets(batches):
+            sketches = np.array([parity_bits(hashes) for _, hashes in new], np.int64).reshape(-1, SKETCH_LONGS)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array([len(x) // 8 for x in hashes], pa.int64()),
-                 *(pa.array(sketches[:, i]) for i in range(SKETCH_LONGS)), pa.array(hashes, pa.binary())],
+                [pa.array([number for number, _ in new], pa.int64()), pa.array([len(x) for _, x in new], pa.int64()),
+                 *(pa.array(sketches[:, i]) for i in range(SKETCH_LONGS)),
+                 pa.array([x.tobytes() for _, x in new], pa.binary())],
                 ["set_id", "n", *SKETCH, "hashes"])
 
     side = wanted.select("text_key")
