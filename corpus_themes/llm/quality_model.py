@@ -2,12 +2,13 @@
 
 For each language, an interpolated modified Kneser-Ney model over three-character
 sequences is counted on the texts marked as good.  A document's perplexity under the
-model of its language tells how unlike trusted text it is; what lies beyond a high
-quantile of the trusted documents' own perplexities is rejected.
+model of its language tells how unlike trusted text it is.  Every fifth trusted text is kept
+from the counts; what lies beyond a high quantile of their perplexities is rejected.
 
-Sequences are counted and joined as rows, spread over the cluster by sequence.  A
-document's sequences are listed once for its whole block (see ``blocks``), so a
-frequent sequence is no hot key and no model has to fit in a task.
+Texts are read once and packed into blocks, which list their distinct sequences.  Trusted ids are
+matched with the documents of a block, so no text is shuffled.  Sequences are counted and joined as
+rows, spread over the cluster by sequence; a frequent one comes once from each block, so it is no
+hot key, and no model has to fit in a task.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpus_themes.llm.blocks import block_batch, block_number, pack, resolve, term_rows, unpack
+from corpus_themes.llm.blocks import block_number, pack, resolve, term_rows, unpack
+from corpus_themes.llm.samples import held_out
 from corpus_themes.session import stored
 
 POOLED = ""  # model of all trusted text, for documents of a language without its own
 QUANTILE = 0.995  # of the trusted documents' log-perplexities
 SLACK = 1.05  # times that quantile is still accepted
+LEAST_TEXTS = 100  # trusted texts kept from the counts that a language needs for a limit of its own
 LEAST_CHARACTERS = 40  # shorter texts are accepted: their perplexity says little
 BLOCK_CHARACTERS = 1 << 22
 _BITS = 21  # of a code point
@@ -36,9 +39,31 @@ def trigrams(text: str) -> np.ndarray:
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """Packed table of documents with the frequencies of their trigrams, by language."""
+    """One row a block: its documents, the frequencies of their trigrams, and its distinct trigrams."""
     kind = dict(docs.dtypes)["doc_id"]
 
+    def block(number: int, ids: pa.Array, langs: list, each: list) -> pa.RecordBatch:
+        names = sorted({v or POOLED for v in langs})
+        code = np.array([names.index(v or POOLED) for v in langs])
+        # Terms are (language, trigram); languages take turns.
+        keys, model, refs, at = [], [], [None] * len(each), 0
+        for k in range(len(names)):
+            own = np.flatnonzero(code == k)
+            terms, back = np.unique(np.concatenate([each[j][0] for j in own]), return_inverse=True)
+            ends = np.cumsum([len(each[j][0]) for j in own])
+            for j, place in zip(own, np.split(back + at, ends[:-1])):
+                refs[j] = pack(np.concatenate([np.diff(place, prepend=0), each[j][1]]))
+            keys.append(terms)
+            model += [names[k]] * len(terms)
+            at += len(terms)
+        columns = {"doc_id": ids, "lang": pa.array(langs, pa.string()),
+                   "n_chars": pa.array([int(x[1].sum()) for x in each], pa.int64()),
+                   "n_distinct": pa.array([len(x[0]) for x in each], pa.int32()), "refs": pa.array(refs, pa.binary()),
+                   "gram": pa.array(np.concatenate(keys)), "model": pa.array(model, pa.string())}
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), *(pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in columns.values())],
+            ["block", *columns])
+
     def count(batches):
         blocks = 0
         for batch in batches:
@@ -47,54 +72,36 @@ def _packed(docs: DataFrame) -> DataFrame:
             for i, text in enumerate(batch.column(1)):
                 each.append(np.unique(trigrams(text.as_py() or ""), return_counts=True))
                 size += int(each[-1][1].sum())
-                if size < BLOCK_CHARACTERS and i + 1 < batch.num_rows:
-                    continue
-                names = sorted({v or POOLED for v in langs[first:i + 1]})
-                code = np.array([names.index(v or POOLED) for v in langs[first:i + 1]])
-                # Terms are (language, trigram); languages take turns.
-                keys, model, refs, at = [], [], [None] * len(each), 0
-                for k in range(len(names)):
-                    own = np.flatnonzero(code == k)
-                    terms, back = np.unique(np.concatenate([each[j][0] for j in own]), return_inverse=True)
-                    ends = np.cumsum([len(each[j][0]) for j in own])
-                    for j, place in zip(own, np.split(back + at, ends[:-1])):
-                        refs[j] = pack(np.concatenate([np.diff(place, prepend=0), each[j][1]]))
-                    keys.append(terms)
-                    model += [names[k]] * len(terms)
-                    at += len(terms)
-                yield block_batch(
-                    block_number(blocks),
-                    {"doc_id": batch.column(0).slice(first, len(each)), "lang": batch.column(2).slice(first, len(each)),
-                     "trusted": batch.column(3).slice(first, len(each)),
-                     "n_chars": pa.array([int(x[1].sum()) for x in each], pa.int64()),
-                     "n_distinct": pa.array([len(x[0]) for x in each], pa.int32()), "refs": pa.array(refs, pa.binary())},
-                    {"gram": pa.array(np.concatenate(keys)), "model": pa.array(model, pa.string()).cast(pa.string())})
-                blocks += 1
-                size, first, each = 0, i + 1, []
-
-    return docs.select("doc_id", "text", "lang", "trusted").mapInArrow(
-        count, f"block long, doc_id {kind}, lang string, trusted boolean, n_chars long, n_distinct int, refs binary, "
-               "gram array<long>, model array<string>")
-
-
-def trigram_counts(docs: DataFrame) -> DataFrame:
-    """``(model, gram, n)`` over the trusted rows of ``docs``, by language and pooled."""
+                if size >= BLOCK_CHARACTERS or i + 1 == batch.num_rows:
+                    yield block(block_number(blocks), batch.column(0).slice(first, len(each)), langs[first:i + 1], each)
+                    blocks += 1
+                    size, first, each = 0, i + 1, []
+
+    return docs.select("doc_id", "text", "lang").mapInArrow(
+        count, f"block long, doc_id array<{kind}>, lang array<string>, n_chars array<long>, n_distinct array<int>, "
+               "refs array<binary>, gram array<long>, model array<string>")
+
+
+def trigram_counts(packed: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``(model, gram, n)`` over the documents whose id is in ``trusted``, by language and pooled."""
+    members = packed.select("block", F.posexplode("doc_id").alias("at", "doc_id"))
+    marks = members.join(trusted.select("doc_id"), "doc_id", "left_semi").groupBy("block").agg(
+        F.collect_list("at").alias("marked"))
+
     def count(batches):
         for batch in batches:
-            langs = batch.column(1).to_pylist()
-            for name in sorted({v or POOLED for v in langs}):
-                texts = [t.as_py() for t, v in zip(batch.column(0), langs) if (v or POOLED) == name]
-                keys, times = [], []
-                for start in range(0, len(texts), 200):
-                    key, n = np.unique(np.concatenate([trigrams(t) for t in texts[start:start + 200]]), return_counts=True)
-                    keys.append(key)
-                    times.append(n)
-                keys = np.concatenate(keys)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(keys), pa.string()), pa.array(keys), pa.array(np.concatenate(times))],
-                    ["model", "gram", "n"])
-
-    own = docs.where("trusted and text is not null").select("text", "lang").mapInArrow(
+            for row in range(batch.num_rows):
+                gram, model, sizes, refs, marked = (batch.column(c)[row].values for c in range(5))
+                total = np.zeros(len(gram), np.int64)
+                for i in marked.to_pylist():
+                    n = sizes[i].as_py()
+                    both = unpack(refs[i].as_py(), 2 * n)
+                    total[np.cumsum(both[:n])] += both[n:]
+                found = pa.array(np.flatnonzero(total))
+                yield pa.RecordBatch.from_arrays([model.take(found), gram.take(found), pa.array(total[total > 0])],
+                                                 ["model", "gram", "n"])
+
+    own = packed.join(marks, "block").select("gram", "model", "n_distinct", "refs", "marked").mapInArrow(
         count, "model string, gram long, n long").groupBy("model", "gram").agg(F.sum("n").alias("n"))
     own = stored(own, "trigram-counts")
     pooled = own.groupBy("gram").agg(F.sum("n").alias("n")).select(F.lit(POOLED).alias("model"), "gram", "n")
@@ -163,38 +170,38 @@ def log_probabilities(terms: DataFrame, counts: DataFrame) -> DataFrame:
     return joined.select("block", "pos", F.log(p3).alias("logp"))
 
 
-def perplexities(docs: DataFrame) -> DataFrame:
-    """``(doc_id, lang, trusted, n_chars, log_perplexity)`` of every row of ``docs``."""
+def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``(doc_id, lang, n_chars, log_perplexity)`` of every row of ``docs``, under models of the trusted ones."""
     packed = stored(_packed(docs), "trigram-frequencies")
-    values = log_probabilities(term_rows(packed, "gram", "model"), trigram_counts(docs))
+    values = log_probabilities(term_rows(packed, "gram", "model"), trigram_counts(packed, trusted))
 
-    def score(docs: pa.Table, found: pa.Table) -> pa.Table:
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
         logp, sums = found.column("logp").to_numpy(), []
-        for refs, n in zip(docs.column("refs"), docs.column("n_distinct").to_pylist()):
+        columns = {c: block.column(c).combine_chunks().flatten() for c in ("doc_id", "lang", "n_chars", "n_distinct", "refs")}
+        for refs, n in zip(columns["refs"], columns["n_distinct"].to_pylist()):
             both = unpack(refs.as_py(), 2 * n)
             sums.append(float(-(logp[np.cumsum(both[:n])] * both[n:]).sum() / both[n:].sum()) if n else 0.0)
-        return docs.select(["doc_id", "lang", "trusted", "n_chars"]).append_column("log_perplexity", pa.array(sums, pa.float64()))
+        return pa.table({**{c: columns[c] for c in ("doc_id", "lang", "n_chars")}, "log_perplexity": pa.array(sums, pa.float64())})
 
-    kind = dict(docs.dtypes)["doc_id"]
     return resolve(packed.drop("gram", "model"), values, score,
-                   f"doc_id {kind}, lang string, trusted boolean, n_chars long, log_perplexity double")
+                   f"doc_id {dict(docs.dtypes)['doc_id']}, lang string, n_chars long, log_perplexity double")
 
 
 def classify(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """``(doc_id, lang, n_chars, log_perplexity, threshold, kept)`` for every row of ``docs``.
 
     ``docs`` holds (doc_id, text, lang), ``trusted`` the ids of good texts.  Thresholds are
-    the quantile of the trusted documents of each language, and over all of them
-    for other languages.  Without trusted text everything is kept, as are texts
-    under ``LEAST_CHARACTERS``; null counts as empty.
+    the quantile of the trusted documents of each language that the counts leave out, and over all of them
+    for languages with few.  Without trusted text everything is kept, as are texts
+    under ``LEAST_CHARACTERS``; null counts as empty.  Repeated rows get the same result each;
+    an empty table gives an empty one.
     """
-    marked = docs.select("doc_id", "text", "lang").join(
-        trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)), "doc_id", "left").withColumn(
-        "trusted", F.coalesce("trusted", F.lit(False)))
-    scored = stored(perplexities(marked), "perplexities")
-    good = scored.where("trusted and n_chars >= 200")
+    trusted = trusted.select("doc_id").distinct()
+    apart = held_out(folds=5)
+    scored = stored(perplexities(docs, trusted.where(~apart)), "perplexities")
+    good = scored.join(trusted.where(apart), "doc_id", "left_semi").where("n_chars >= 200")
     bound = F.percentile_approx("log_perplexity", quantile, 10_000) * SLACK
-    by_lang = good.groupBy("lang").agg(bound.alias("own"))
+    by_lang = good.groupBy("lang").agg(F.when(F.count("*") >= LEAST_TEXTS, bound).alias("own"))
     overall = good.agg(bound).first()[0]
     limit = F.coalesce("own", F.lit(overall if overall is not None else float("inf")).cast("double"))
     return scored.join(F.broadcast(by_lang), "lang", "left").select(

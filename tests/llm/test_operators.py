@@ -228,8 +228,8 @@ def test_quality_model_rejects_what_reads_unlike_trusted_text(spark, odd, empty)
 
 
 def test_kneser_ney_probabilities_sum_to_one(spark):
-    docs = spark.createDataFrame([(1, "abab abba baab aab", "en", True)], "doc_id long, text string, lang string, trusted boolean")
-    counts = quality_model.trigram_counts(docs)
+    docs = spark.createDataFrame([(1, "abab abba baab aab", "en"), (2, "zzz", "en")], "doc_id long, text string, lang string")
+    counts = quality_model.trigram_counts(quality_model._packed(docs), docs.where("doc_id = 1"))
     context = quality_model.trigrams("ab")[-1] & ((1 << 42) - 1)
     every = [(0, i, int(context) << 21 | ord(c), "en") for i, c in enumerate("ab ")]
     terms = spark.createDataFrame(every + [(0, 9, int(context) << 21 | ord("z"), "en")], "block long, pos int, gram long, model string")
