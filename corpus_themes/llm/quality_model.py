@@ -28,6 +28,7 @@ SLACK = 1.05  # times that quantile is still accepted
 LEAST_TEXTS = 100  # trusted texts kept from the counts that a language needs for a limit of its own
 LEAST_CHARACTERS = 40  # shorter texts are accepted: their perplexity says little
 BLOCK_CHARACTERS = 1 << 22
+SMALL_IDS = 16_000_000  # trusted documents (4 bytes each) up to which their places are broadcast to the blocks
 _BITS = 21  # of a code point
 
 
@@ -87,6 +88,7 @@ def trigram_counts(packed: DataFrame, trusted: DataFrame) -> DataFrame:
     members = packed.select("block", F.posexplode("doc_id").alias("at", "doc_id"))
     marks = members.join(trusted.select("doc_id"), "doc_id", "left_semi").groupBy("block").agg(
         F.collect_list("at").alias("marked"))
+    marks = F.broadcast(marks) if trusted.count() <= SMALL_IDS else marks
 
     def count(batches):
         for batch in batches:
