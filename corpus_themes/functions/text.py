@@ -121,7 +121,7 @@ def word_pieces(text: Column | str, min_length: int = 3) -> Column:
     """
     inner = max(min_length, 2) - 2
     sep = TOKEN_SEPARATORS
-    pattern = f"(?<=^|{sep})[a-zA-Z][a-zA-Z0-9_&\\-]{{{inner},}}[a-zA-Z](?={sep}|$)"
+    pattern = f"(?<=^|{sep})[a-zA-Z][a-zA-Z0-9_&\\-]{{{inner},}}[a-zA-Z](?={sep}|\\z)"
     return F.regexp_extract_all(_col(text), F.lit(pattern), 0)
 
 

@@ -70,9 +70,14 @@ _DISCOVERIES: dict = {}
 
 
 def discovery_for(spark: SparkSession, tables_dir: str) -> Discovery:
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _DISCOVERIES:
-        _DISCOVERIES[key] = Discovery(plain_tokens(spark, tables_dir))
+    """The shared discovery stages of a tables folder, built anew when its tables change."""
+    key, tokens = (spark.sparkContext.applicationId, tables_dir), plain_tokens(spark, tables_dir)
+    old = _DISCOVERIES.get(key)
+    if old is None or old.base is not tokens:
+        for value in vars(old).values() if old else ():
+            if isinstance(value, DataFrame):
+                value.unpersist()
+        _DISCOVERIES[key] = Discovery(tokens)
     return _DISCOVERIES[key]
 
 

@@ -131,11 +131,12 @@ def ontology_tfidf_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every report against the ontology and store the nested analysis.
 
     Nothing per document is gathered on the driver: the analysis is written
-    by the executors and read back.  Reruns replace the stored table.
+    by the executors and read back.  A finished analysis of the same tables is reused, so
+    results that were returned earlier stay readable.
     """
-    analysis = scoring_for(spark, tables_dir).analysis
     path = analysis_table_path(spark, tables_dir)
-    write_analysis(analysis, path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_analysis(scoring_for(spark, tables_dir).analysis, path)
     return read_analysis(spark, path)
 
 

@@ -19,6 +19,16 @@ ONTOLOGY_VALUE_PATTERN = "^[A-Za-z0-9_ \\t\\n\\r\\f\\x0B&\\-]*\\z"
 # Upper bound on side data gathered to the driver (stop lists, phrase lists).
 MAX_SIDE_LIST = 100_000
 
+# A JSON object; braces inside quoted values belong to the value, and a quoted value ends on its line.
+_QUOTED = r'"(?:[^"\\\n]|\\.)*+"'
+NESTING = 12  # levels of objects inside a record
+
+
+def _object_pattern(levels: int) -> str:
+    inside = f"|{_object_pattern(levels - 1)}" if levels else ""
+    return r'\{(?:[^{}"]++|' + _QUOTED + inside + r')*+\}'
+
+
 _RECORD = StructType([StructField("topic_cd", StringType()), StructField("term", StringType())])
 
 
@@ -59,16 +69,17 @@ def ontology_file_records(ontology_files: DataFrame) -> DataFrame:
     """Every complete JSON object of each uploaded file, with its fields.
 
     Bodies may be JSON lines, a JSON array or concatenated pretty-printed
-    objects; each flat ``{...}`` is one record, so a truncated trailing object
-    or an empty body yields nothing.  Returns
+    objects; each complete ``{...}`` is one record, and objects inside it belong to it.  A
+    truncated trailing object or an empty body yields nothing.  Returns
     ``(file_id, file_name, uploaded_at, record_no, topic_cd, term)``.
     """
-    # Braces inside quoted values belong to the value; a quoted value ends on its line.
-    quoted_value = r'"(?:[^"\\\n]|\\.)*+"'
-    objects = F.regexp_extract_all(F.col("body"), F.lit(r'\{(?:[^{}"]++|' + quoted_value + r')*+\}'), 0)
+    # What follows a colon lies inside an object, even if that one is truncated.
+    objects = F.regexp_extract_all(F.col("body"), F.lit(r"(?<!:\s{0,20})" + _object_pattern(NESTING)), 0)
+    own_fields = F.regexp_replace(F.substring("json", 2, 2**31 - 1), _object_pattern(NESTING), "null")
+
     def string_field(name: str) -> F.Column:
         # JSON parsing would turn a number into text; only quoted values count.
-        quoted = F.col("json").rlike(f'"{name}"\\s*:\\s*"')
+        quoted = own_fields.rlike(f'"{name}"\\s*:\\s*"')
         return F.when(quoted, F.col(f"r.{name}")).alias(name)
 
     return (
@@ -87,14 +98,14 @@ def read_ontology_files(ontology_files: DataFrame) -> DataFrame:
 
 
 def ontology_file_drop_counts(ontology_files: DataFrame) -> DataFrame:
-    """Per file: complete records found and records dropped as unusable."""
+    """Per uploaded file: complete records found and records dropped as unusable."""
     records = ontology_file_records(ontology_files)
     usable = valid_value("topic_cd") & valid_value("term")
-    counted = records.groupBy("file_name").agg(
+    counted = records.groupBy("file_id").agg(
         F.count("*").alias("n_records"),
         F.count(F.when(~usable | F.col("topic_cd").isNull() | F.col("term").isNull(), 1))
         .alias("n_dropped"))
-    return (ontology_files.select("file_name").join(counted, "file_name", "left")
+    return (ontology_files.select("file_id", "file_name").join(counted, "file_id", "left")
             .fillna(0, ["n_records", "n_dropped"]))
 
 

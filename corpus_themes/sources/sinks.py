@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,18 +58,23 @@ def assert_unique(df: DataFrame, key: str) -> None:
 def _file_system(folder: str):
     from pyarrow import fs as pafs
 
-    return pafs.FileSystem.from_uri(folder)
+    return pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
 def write_text_files(docs: DataFrame, folder: str) -> None:
-    """Write one UTF-8 file per ``(file_name, text)`` row into ``folder``.
+    """Write one UTF-8 file per ``(file_name, text)`` row into ``folder``, which must be new or empty.
 
     Fails before writing anything when two rows share a file name.  Every
     task writes its own rows straight to the shared folder, so no text passes
-    through the driver; rewriting a file replaces it, so reruns are safe.
+    through the driver.  A file is written under a hidden name and renamed once it is
+    whole, so a task that is repeated or lost leaves no half file.
     """
+    from pyarrow import fs as pafs
+
     assert_unique(docs, "file_name")
     filesystem, base = _file_system(folder)
+    if filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+        raise ValueError(f"{folder} already holds files")
     filesystem.create_dir(base, recursive=True)
 
     def write_batches(batches):
@@ -77,8 +85,13 @@ def write_text_files(docs: DataFrame, folder: str) -> None:
             sizes = []
             for name, text in zip(pdf["file_name"], pdf["text"]):
                 payload = (text or "").encode("utf-8")
-                with fs_.open_output_stream(f"{root}/{name}") as out:
+                part = f"{root}/.{name}.{uuid.uuid4().hex}"
+                with fs_.open_output_stream(part) as out:
                     out.write(payload)
+                if fs_.get_file_info(f"{root}/{name}").type == pafs.FileType.NotFound:
+                    fs_.move(part, f"{root}/{name}")
+                else:  # an earlier attempt of this task got that far
+                    fs_.delete_file(part)
                 sizes.append(len(payload))
             yield pd.DataFrame({"file_name": pdf["file_name"], "n_bytes": sizes})
 

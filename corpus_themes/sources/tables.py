@@ -28,11 +28,11 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` as a file stream with its schema.
 
-    The table may be one file or a folder of part files.  New part files, and new
-    files or folders whose names start with ``name``, arrive as new micro-batches;
-    progress is tracked by the query's checkpoint.
+    The table may be one file or a folder of part files.  New part files arrive as new
+    micro-batches; progress is tracked by the query's checkpoint.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
+    # File streams take folders and patterns; this pattern fits the table alone.
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}[.]parquet")

@@ -1,9 +1,15 @@
 """Folders of files feed the same scoring as tables do.  All contents are made up."""
 
+import math
+
+import pytest
+from pyspark.sql import functions as F
+
+from corpus_themes.plans import folders
 from corpus_themes.plans.scoring import TopicScoring
 from corpus_themes.sources.corpus import read_html_pages, read_text_corpus
 from corpus_themes.sources.folders import read_ontology_path, read_page_folder, read_report_folder
-from corpus_themes.sources.ontology import read_ontology_files
+from corpus_themes.sources.ontology import ontology_file_drop_counts, read_ontology_files
 
 
 def test_text_and_ontology_files_are_scored(spark, tmp_path):
@@ -13,13 +19,15 @@ def test_text_and_ontology_files_are_scored(spark, tmp_path):
     (reports / "b.txt").write_text("nothing of note")
     (reports / "empty.txt").write_text("")
     (reports / "c.md").write_text("solar")
+    (reports / "old").mkdir()
+    (reports / "old" / "d.txt").write_text("solar")
     ontology = tmp_path / "ontology.json"
     ontology.write_text('{"topic_cd": "clim", "term": "Clean energy", "id": 1}\n{"topic_cd": "clim", "term": "solar"}')
 
-    corpus = read_text_corpus(read_report_folder(spark, str(tmp_path / "reports")), persist=False)
+    corpus = read_text_corpus(read_report_folder(spark, str(reports)), persist=False)
     texts = {r["doc_id"].rsplit("/", 1)[1]: r["text"] for r in corpus.collect()}
     assert texts["a.txt"] == "Clean energy\nand solar power, solar\r\n"
-    assert set(texts) - {"empty.txt"} == {"a.txt", "b.txt"}
+    assert set(texts) == {"a.txt", "b.txt", "empty.txt"} and texts["empty.txt"] == ""
 
     pairs = read_ontology_files(read_ontology_path(spark, str(ontology))).drop("file_name")
     ranking = TopicScoring(corpus=corpus, pairs=pairs, stop_words=["and"]).ranking.collect()
@@ -40,3 +48,42 @@ def test_braces_inside_ontology_values(spark, tmp_path):
         '{"topic_cd": "clim", "te\n{"topic_cd": "clim", "term": "tide"}\n{"topic_cd": "clim", "term": "wa')
     found = read_ontology_files(read_ontology_path(spark, str(tmp_path))).collect()
     assert {r["term"] for r in found} == {"solar", "wind", "tide"}
+
+
+def test_topics_are_ranked_once_for_each_ontology_file(spark, tmp_path):
+    reports, ontologies = tmp_path / "re ports+", tmp_path / "ontologies"
+    for folder in (reports, reports / "year=2020", ontologies):
+        folder.mkdir()
+    for name, text in {"a.txt": "Clean energy and clean air", "b.txt": "air; solar, solar", "empty.txt": "", "c.TXT": "solar"}.items():
+        (reports / name).write_text(text)
+    (reports / "year=2020" / "d.txt").write_text("solar")
+    (ontologies / "one.json").write_text('{"topic_cd": "clim", "term": "clean energy"}{"topic_cd": "clim", "term": "solar"}')
+    (ontologies / "two.json").write_text('[{"topic_cd": "air", "term": "clean air"}]')
+    (ontologies / "none.json").write_text("")
+    got = {(r["file_name"], r["topic"]): (round(r["weight"], 9), r["rank"]) for r in folders.topic_ranking_from_folders(
+        spark, str(reports), str(ontologies), ["and"]).collect()}
+    idf = math.log(4 / 2)  # three documents, each term in one of them
+    assert got == {("one.json", "clim"): (round(3 * idf, 9), 1), ("two.json", "air"): (round(idf, 9), 1)}
+
+
+def test_pages_become_one_text_file_each(spark, tmp_path):
+    pages = tmp_path / "pages"
+    (pages / "sub").mkdir(parents=True)
+    for name, text in {"1.html": "<p>One <b>two</b></p>", "2": "<p>Café\nbar</p>", "3.htm": "", "4.html": "<p>12</p>"}.items():
+        (pages / name).write_text(text)
+    (pages / "sub" / "5.html").write_text("<p>no</p>")
+    target = str(tmp_path / "texts")
+    got = {tuple(r) for r in folders.page_folder_to_text_files(spark, str(pages), target).collect()}
+    assert got == {("1.html.txt", "\nOne\ntwo"), ("2.txt", "\nCafé bar"), ("3.htm.txt", ""), ("4.html.txt", "")}
+    assert sorted(p.name for p in (tmp_path / "texts").iterdir() if p.suffix == ".txt") == sorted(n for n, _ in got)
+    with pytest.raises(ValueError, match="already holds files"):
+        folders.page_folder_to_text_files(spark, str(pages), target)
+
+
+def test_objects_inside_records_belong_to_them(spark):
+    files = spark.createDataFrame(
+        [(1, "same.json", '{"topic_cd":"a","term":"b","meta":{"x":{"term":"no"}}}{"topic_cd":"a","term":2,"m":{"term":"c"}}'),
+         (2, "same.json", '[{"topic_cd":"a","term":"d"}, {"topic_cd":"a","term":"d"}]\n{"topic_cd":"a","m":{"term":"e"}')],
+        "file_id long, file_name string, body string").withColumn("uploaded_at", F.current_timestamp())
+    assert {r["term"] for r in read_ontology_files(files).collect()} == {"b", "d"}
+    assert sorted(map(tuple, ontology_file_drop_counts(files).collect())) == [(1, "same.json", 2, 1), (2, "same.json", 2, 0)]

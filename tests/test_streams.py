@@ -43,11 +43,14 @@ def _split_copy(src: str, dst_first: str, dst_full: str, table: str, order_col:
     pq.write_table(data, f"{dst_full}/{table}.parquet")
     ordered = data.take(pc.sort_indices(data, sort_keys=[(order_col, "ascending")]))
     half = ordered.num_rows // 2
-    pq.write_table(ordered.slice(0, half), f"{dst_first}/{table}.parquet")
+    Path(f"{dst_first}/{table}.parquet").mkdir()
+    pq.write_table(ordered.slice(0, half), f"{dst_first}/{table}.parquet/part-1.parquet")
     return ordered.slice(half)
 
 
 def test_streams_resume_after_new_files(spark, tmp_path):
+    import shutil
+
     import pyarrow.parquet as pq
 
     src = data_dir("odd")
@@ -55,7 +58,8 @@ def test_streams_resume_after_new_files(spark, tmp_path):
     rest = _split_copy(src, first, full, "report_texts", "loaded_at")
     part = ST.stream_term_counts(spark, first).collect()
     assert canon_rows(part) == canon_rows(scoring.term_counts(spark, first).collect())
-    pq.write_table(rest, f"{first}/report_texts_2.parquet")
+    pq.write_table(rest, f"{first}/report_texts.parquet/part-2.parquet")
+    shutil.copytree(f"{first}/report_texts.parquet", f"{first}/report_texts_backup.parquet")  # another table
     got = ST.stream_term_counts(spark, first).collect()
     want = scoring.term_counts(spark, full).collect()
     assert canon_rows(got) == canon_rows(want), diff(got, want)
@@ -85,13 +89,14 @@ def test_late_older_change_does_not_override(spark, tmp_path):
             "arrived_at": pa.array([r[3] for r in rows], pa.timestamp("us"))})
 
     # Made-up change notices: a newer delete arrives first, an older upsert later.
+    (folder / "report_changes.parquet").mkdir()
     pq.write_table(changes([(2, "DELETE ", t0 + dt.timedelta(days=2), t0 + dt.timedelta(days=2))]),
-                   folder / "report_changes.parquet")
+                   folder / "report_changes.parquet" / "part-1.parquet")
     first = {r.doc_id for r in ST.stream_corpus_merge(spark, str(folder)).collect()}
     assert doc not in first
     pq.write_table(changes([(1, "upsert", t0, t0 + dt.timedelta(days=30)),
                             (2, "DELETE ", t0 + dt.timedelta(days=2), t0 + dt.timedelta(days=2))]),
-                   folder / "report_changes_late.parquet")
+                   folder / "report_changes.parquet" / "part-2.parquet")
     second = {r.doc_id for r in ST.stream_corpus_merge(spark, str(folder)).collect()}
     assert second == first
 
