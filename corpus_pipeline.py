@@ -2,7 +2,10 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame; its result is
 written as Parquet and read again as the next one's ``docs``.  All stages but the last
-keep the columns of ``documents``.
+keep the columns of ``documents``, whatever further columns it has.
+
+Null and empty texts hold no letter, so the first stage drops them.  Rows that share an id are one
+document: they stay or go together.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,6 +20,12 @@ from corpus_themes.llm.samples import held_out
 from corpus_themes.session import stored
 
 
+def _private(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with names for further columns that no operator uses, and the way back."""
+    own = {c: f"_further{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "lang", "source")}
+    return docs.withColumnsRenamed(own), {new: old for old, new in own.items()}
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no known language, and name the language of those that lack it.
 
@@ -24,10 +33,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """
     good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select("doc_id")
     apart = held_out()
+    docs, names = _private(docs)
     named = language.identify(docs, docs.where(~apart).select("doc_id", "text", "lang"),
                               docs.where(apart & F.col("lang").isNotNull()).join(good, "doc_id", "left_semi"))
     return named.where(F.col("lang_pred") != language.UNKNOWN).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+        "lang", F.coalesce("lang", "lang_pred")).select(*docs.columns).withColumnsRenamed(names)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,7 +56,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Give every source the same weight by repeating its documents, in random order."""
-    return replication.mix_sources(docs).select(*docs.columns)
+    renamed, names = _private(docs)
+    return replication.mix_sources(renamed).select(*renamed.columns).withColumnsRenamed(names)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
