@@ -9,10 +9,13 @@ partial aggregation, so no group reaches one task whole.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_themes.functions.text import is_blank, trim_unicode
+from corpus_themes.operators.peers import profile_peers
 from corpus_themes.operators.ranking import rank_by_weight, top_per_group, weight_order
 from corpus_themes.operators.scoring import bounded_broadcast, topic_term_pairs
 from corpus_themes.operators.weighting import DEFAULT_MAX_VOCABULARY
@@ -340,3 +343,52 @@ def ontology_term_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (sc.matches.select("doc_id", "term")
             .join(sc.corpus.select("doc_id", "issuer_id", "report_year"), "doc_id")
             .groupBy("issuer_id", "term").agg(F.min("report_year").alias("first_year")))
+
+
+def issuer_topic_peers(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Per issuer, the ``n`` others whose reports spread their weight over the topics most alike."""
+    weights = topic_weights_by_issuer(spark, tables_dir).where(F.col("issuer_id").isNotNull())
+    return profile_peers(weights, "issuer_id", "topic", n)
+
+
+def topic_weight_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic totals by issuer sector, country, report year and kind, with the subtotals of all combinations.
+
+    The ``by_*`` flags tell a subtotal from documents that lack a value: a dimension that a row is not
+    broken down by is null, and so is a missing value in one that it is.
+    """
+    issuers = bounded_broadcast(
+        read_table(spark, tables_dir, "issuers").select("issuer_id", "sector", "country").dropDuplicates(["issuer_id"]),
+        ISSUER_BROADCAST_LIMIT)
+    scored = (scores_with(spark, tables_dir, "issuer_id", "report_year", "kind")
+              .withColumn("kind", F.lower(trim_unicode("kind"))).join(issuers, "issuer_id", "left"))
+    dimensions = {"sector": "by_sector", "country": "by_country", "report_year": "by_year", "kind": "by_kind"}
+    # One aggregation per full combination first, so that the 16 subsets expand few rows.
+    finest = scored.groupBy(*dimensions, "topic").agg(F.sum("weight").alias("weight"), F.count("*").alias("n_docs"))
+    subsets = [[*chosen, "topic"] for n in range(len(dimensions) + 1) for chosen in combinations(dimensions, n)]
+    flags = [(F.grouping(c) == 0).alias(flag) for c, flag in dimensions.items()]
+    return finest.groupingSets([[F.col(c) for c in s] for s in subsets], *dimensions, "topic").agg(
+        F.sum("weight").alias("weight"), F.sum("n_docs").alias("n_docs"), *flags).select(
+        *dimensions.values(), *dimensions, "topic", "weight", "n_docs")
+
+
+def issuer_topic_smoothed_trend(spark: SparkSession, tables_dir: str, years: int = 3) -> DataFrame:
+    """Mean of each issuer's topic weights over a report year and the ``years - 1`` before it.
+
+    Years without reports are left out of the mean; years with reports but without the topic lower it.
+    """
+    def reaching(rows: DataFrame) -> DataFrame:
+        """Each row once for every year whose window it lies in."""
+        return rows.withColumn("in_year", F.explode(F.sequence("report_year", F.col("report_year") + (years - 1))))
+
+    reported = scoring_for(spark, tables_dir).corpus.where("issuer_id is not null and report_year is not null").select(
+        "issuer_id", "report_year").distinct()
+    counted = reaching(reported).groupBy("issuer_id", "in_year").agg(
+        F.count("*").cast("int").alias("n_years"), F.max(F.col("report_year") == F.col("in_year")).alias("has_reports"))
+    weights = topic_weights_by_issuer_year(spark, tables_dir).where("issuer_id is not null and report_year is not null")
+    summed = reaching(weights).groupBy("issuer_id", "in_year", "topic").agg(
+        F.sum("weight").alias("total"),
+        F.coalesce(F.sum(F.when(F.col("report_year") == F.col("in_year"), F.col("weight"))), F.lit(0.0)).alias("weight"))
+    return summed.join(counted.where("has_reports"), ["issuer_id", "in_year"]).select(
+        "issuer_id", F.col("in_year").alias("report_year"), "topic", "weight", "n_years",
+        (F.col("total") / F.col("n_years")).alias("mean_weight"))

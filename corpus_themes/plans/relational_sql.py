@@ -390,6 +390,43 @@ TOPIC_TERM_TREND_BY_YEAR_SQL = SCORING_CTES + """
 SELECT m.topic, m.term, c.report_year, sum(m.weight) AS weight, count(*) AS n_docs
 FROM matches m JOIN corpus c USING (doc_id) GROUP BY ALL"""
 
+ISSUER_TOPIC_PEERS_SQL = SCORING_CTES + """,
+w AS (SELECT c.issuer_id, s.topic, sum(s.weight) AS weight
+      FROM scores s JOIN corpus c USING (doc_id) WHERE c.issuer_id IS NOT NULL GROUP BY ALL),
+norms AS (SELECT issuer_id, sqrt(sum(weight * weight)) AS norm FROM w GROUP BY issuer_id),
+dots AS (SELECT a.issuer_id, b.issuer_id AS peer_id, sum(a.weight * b.weight) AS dot
+         FROM w a JOIN w b USING (topic) GROUP BY ALL),
+both_ways AS (SELECT a.issuer_id, b.issuer_id AS peer_id, coalesce(d.dot, 0) / (a.norm * b.norm) AS similarity
+          FROM norms a JOIN norms b ON a.issuer_id <> b.issuer_id
+          LEFT JOIN dots d ON d.issuer_id = a.issuer_id AND d.peer_id = b.issuer_id)
+SELECT issuer_id, rank, peer_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY issuer_id ORDER BY round(similarity, 6) DESC, peer_id)::INTEGER AS rank
+  FROM both_ways) WHERE rank <= 5"""
+
+TOPIC_WEIGHT_SUBTOTALS_SQL = SCORING_CTES + f""",
+r AS (SELECT i.sector, i.country, c.report_year,
+             lower(regexp_replace(c.kind, '^{_WS}+|{_WS}+$', '', 'g')) AS kind, s.topic, s.weight
+      FROM scores s JOIN corpus c USING (doc_id)
+      LEFT JOIN (SELECT issuer_id, any_value(sector) AS sector, any_value(country) AS country
+                 FROM issuers GROUP BY issuer_id) i ON i.issuer_id = c.issuer_id)
+SELECT grouping(sector) = 0, grouping(country) = 0, grouping(report_year) = 0, grouping(kind) = 0,
+       sector, country, report_year, kind, topic, sum(weight) AS weight, count(*) AS n_docs
+FROM r GROUP BY topic, CUBE (sector, country, report_year, kind)"""
+
+ISSUER_TOPIC_SMOOTHED_TREND_SQL = SCORING_CTES + """,
+years AS (SELECT DISTINCT issuer_id, report_year FROM corpus WHERE issuer_id IS NOT NULL AND report_year IS NOT NULL),
+w AS (SELECT c.issuer_id, c.report_year, s.topic, sum(s.weight) AS weight
+      FROM scores s JOIN corpus c USING (doc_id) GROUP BY ALL)
+SELECT y.issuer_id, y.report_year, w.topic,
+       coalesce(sum(w.weight) FILTER (WHERE w.report_year = y.report_year), 0) AS weight,
+       any_value(n.n_years)::INTEGER AS n_years, sum(w.weight) / any_value(n.n_years) AS mean_weight
+FROM years y
+JOIN w ON w.issuer_id = y.issuer_id AND w.report_year BETWEEN y.report_year - 2 AND y.report_year
+JOIN (SELECT a.issuer_id, a.report_year, count(*) AS n_years
+      FROM years a JOIN years b ON b.issuer_id = a.issuer_id AND b.report_year BETWEEN a.report_year - 2 AND a.report_year
+      GROUP BY ALL) n ON n.issuer_id = y.issuer_id AND n.report_year = y.report_year
+GROUP BY y.issuer_id, y.report_year, w.topic"""
+
 EXACT_DUPLICATE_REPORTS_SQL = SCORING_CTES + """,
 grp AS (SELECT text, min(doc_id) AS group_id, count(*) AS n_copies
         FROM normalized GROUP BY text HAVING count(*) > 1)
