@@ -39,6 +39,18 @@ def trigrams(text: str) -> np.ndarray:
     return (points[:-2] << 2 * _BITS) | (points[1:-1] << _BITS) | points[2:]
 
 
+def _pack_frequencies(places: np.ndarray, times: np.ndarray) -> bytes:
+    """Compress sorted places and their frequencies; equal bytes of the numbers lie together, which takes less room."""
+    numbers = np.concatenate([np.diff(places, prepend=0), times]).astype(np.int32)
+    return pack(numbers.view(np.uint8).reshape(-1, 4).T.copy().ravel().view(np.int32))
+
+
+def _frequencies(refs: bytes, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and frequencies of a document with ``n`` distinct trigrams."""
+    numbers = unpack(refs, 2 * n).view(np.uint8).reshape(4, -1).T.copy().ravel().view(np.int32)
+    return np.cumsum(numbers[:n]), numbers[n:]
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """One row a block: its documents, the frequencies of their trigrams, and its distinct trigrams."""
     kind = dict(docs.dtypes)["doc_id"]
@@ -53,7 +65,7 @@ def _packed(docs: DataFrame) -> DataFrame:
             terms, back = np.unique(np.concatenate([each[j][0] for j in own]), return_inverse=True)
             ends = np.cumsum([len(each[j][0]) for j in own])
             for j, place in zip(own, np.split(back + at, ends[:-1])):
-                refs[j] = pack(np.concatenate([np.diff(place, prepend=0), each[j][1]]))
+                refs[j] = _pack_frequencies(place, each[j][1])
             keys.append(terms)
             model += [names[k]] * len(terms)
             at += len(terms)
@@ -96,9 +108,8 @@ def trigram_counts(packed: DataFrame, trusted: DataFrame) -> DataFrame:
                 gram, model, sizes, refs, marked = (batch.column(c)[row].values for c in range(5))
                 total = np.zeros(len(gram), np.int64)
                 for i in marked.to_pylist():
-                    n = sizes[i].as_py()
-                    both = unpack(refs[i].as_py(), 2 * n)
-                    total[np.cumsum(both[:n])] += both[n:]
+                    places, times = _frequencies(refs[i].as_py(), sizes[i].as_py())
+                    total[places] += times
                 found = pa.array(np.flatnonzero(total))
                 yield pa.RecordBatch.from_arrays([model.take(found), gram.take(found), pa.array(total[total > 0])],
                                                  ["model", "gram", "n"])
@@ -181,8 +192,8 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         logp, sums = found.column("logp").to_numpy(), []
         columns = {c: block.column(c).combine_chunks().flatten() for c in ("doc_id", "lang", "n_chars", "n_distinct", "refs")}
         for refs, n in zip(columns["refs"], columns["n_distinct"].to_pylist()):
-            both = unpack(refs.as_py(), 2 * n)
-            sums.append(float(-(logp[np.cumsum(both[:n])] * both[n:]).sum() / both[n:].sum()) if n else 0.0)
+            places, times = _frequencies(refs.as_py(), n)
+            sums.append(float(-(logp[places] * times).sum() / times.sum()) if n else 0.0)
         return pa.table({**{c: columns[c] for c in ("doc_id", "lang", "n_chars")}, "log_perplexity": pa.array(sums, pa.float64())})
 
     return resolve(packed.drop("gram", "model"), values, score,
