@@ -1,8 +1,4 @@
-"""Mergeable summaries: heavy hitters and count-min frequencies.
-
-Both are built from per-partition summaries that are merged by ordinary
-aggregations, so memory per task stays bounded by the summary size.
-"""
+"""Count-min frequencies: a mergeable summary built by one ordinary aggregation."""
 
 from __future__ import annotations
 
@@ -12,43 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries_reduce(counts, k: int):
-    """Keep the ``k`` largest counters, minus the (k+1)-th largest (Misra-Gries)."""
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
-
-
-def heavy_hitter_summary(terms: DataFrame, k: int) -> DataFrame:
-    """``(term, estimate)``: a Misra-Gries summary with ``k`` counters.
-
-    Each task folds its rows into at most ``k`` counters (a lower bound on the
-    true count, short by at most ``T_task / (k + 1)``); the task summaries are
-    summed per term and reduced to ``k`` counters once more, so every
-    estimate is within ``T / (k + 1)`` below the exact count.
-    """
-    def per_partition(batches):
-        import pandas as pd
-
-        acc = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch = pdf["term"].value_counts()
-            acc = _misra_gries_reduce(acc.add(batch, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"term": acc.index.astype(str), "estimate": acc.values.astype("int64")})
-
-    partial = terms.select("term").mapInPandas(per_partition, "term string, estimate long")
-    merged = partial.groupBy("term").agg(F.sum("estimate").alias("estimate"))
-    # The merged table has at most k counters per task; keep the top k + 1.
-    top = merged.orderBy(F.col("estimate").desc(), F.col("term")).limit(k + 1)
-    cut = top.select(F.min("estimate")).scalar()
-    n_top = top.select(F.count("*")).scalar()
-    return top.select("term", F.when(n_top > k, F.col("estimate") - cut)
-                      .otherwise(F.col("estimate")).alias("estimate")).where(F.col("estimate") > 0)
-
-
 def count_min_estimates(items: DataFrame, keys: DataFrame, width: int, depth: int) -> DataFrame:
     """Count-min estimates of how often each key occurs among ``items``.
 

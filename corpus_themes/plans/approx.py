@@ -1,7 +1,7 @@
 """Approximate corpus statistics with bounded summaries.
 
 For corpora where exact distinct counts or full frequency tables are too
-costly: HyperLogLog for the vocabulary size, Misra-Gries counters for the
+costly: HyperLogLog for the vocabulary size, a frequent-items sketch for the
 most frequent terms and a count-min sketch for document frequencies.
 """
 
@@ -24,21 +24,16 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.
         F.approx_count_distinct("term", rsd).cast("double").alias("n_terms"))
 
 
-def approx_top_terms(spark: SparkSession, tables_dir: str, n: int = 100,
-                     counters: int = 10_000) -> DataFrame:
-    """Up to ``n`` terms above 1% of all tokens, with counts within T/``counters``.
+def approx_top_terms(spark: SparkSession, tables_dir: str, n: int = 100, tracked: int = 50_000) -> DataFrame:
+    """Up to ``n`` terms above 1% of all tokens, with nearly exact counts.
 
-    Only terms whose estimate clears ``T / 100 - T / counters`` are listed,
-    so no listed term is far below the 1% line.
+    A frequent-items sketch that tracks ``tracked`` terms miscounts each by less than 1 / 30,000 of
+    all tokens.  Terms that may lie above the 1% line are listed.
     """
-    tokens = plain_tokens(spark, tables_dir).tokens
-    terms = explode_tokens(tokens)
-    total = terms.select(F.count("*")).scalar()
-    summary = K.heavy_hitter_summary(terms, counters)
-    floor = total / F.lit(100.0) - total / F.lit(float(counters))
-    kept = summary.where(F.col("estimate") >= floor)
-    return (kept.orderBy(F.col("estimate").desc(), F.col("term")).limit(n)
-            .select("term", F.col("estimate").alias("cf_estimate")))
+    terms = explode_tokens(plain_tokens(spark, tables_dir).tokens)
+    summary = terms.agg(F.count("*").alias("total"), F.call_function("approx_top_k", "term", F.lit(n), F.lit(tracked)).alias("top"))
+    return summary.select("total", F.inline("top").alias("term", "cf_estimate")).where(
+        F.col("cf_estimate") >= F.col("total") * (1 / 100 - 1 / 30_000)).select("term", "cf_estimate")
 
 
 def approx_document_frequency(spark: SparkSession, tables_dir: str, rel_error: float = 0.001,

@@ -9,17 +9,18 @@ text report.  One fitted model per session and seed is shared by the jobs.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpus_themes.functions.numbers import format_g12
 from corpus_themes.operators import modeling as M
 from corpus_themes.operators import weighting as W
 from corpus_themes.operators.indexing import dense_index
-from corpus_themes.operators.ranking import top_per_group
+from corpus_themes.operators.matching import match_topics
 from corpus_themes.operators.scoring import BROADCAST_ONTOLOGY_LIMIT, bounded_broadcast, topic_term_pairs
 from corpus_themes.plans.scoring import TopicScoring, plain_tokens, scoring_for
 from corpus_themes.session import run_path
@@ -62,8 +63,14 @@ class Discovery:
                                           optimizer=optimizer)
         return self._models[key]
 
-    def topics(self, seed: int = 42, optimizer: str = "em", n: int = 100) -> DataFrame:
-        return M.describe_topics(self.model(seed, optimizer), self.vocabulary, n)
+    def topics(self, seed: int = 42, optimizer: str = "em", n: int = 100, k: int = M.DEFAULT_TOPICS) -> DataFrame:
+        return M.describe_topics(self.model(seed, optimizer, k), self.vocabulary, n)
+
+    def release(self) -> None:
+        """Drop the cached stages; a later use builds them again."""
+        for value in vars(self).values():
+            if isinstance(value, DataFrame):
+                value.unpersist()
 
 
 _DISCOVERIES: dict = {}
@@ -74,9 +81,8 @@ def discovery_for(spark: SparkSession, tables_dir: str) -> Discovery:
     key, tokens = (spark.sparkContext.applicationId, tables_dir), plain_tokens(spark, tables_dir)
     old = _DISCOVERIES.get(key)
     if old is None or old.base is not tokens:
-        for value in vars(old).values() if old else ():
-            if isinstance(value, DataFrame):
-                value.unpersist()
+        if old:
+            old.release()
         _DISCOVERIES[key] = Discovery(tokens)
     return _DISCOVERIES[key]
 
@@ -234,30 +240,49 @@ def lda_seed_stability(spark: SparkSession, tables_dir: str, seeds: tuple[int, .
                        top_n: int = 20, max_iter: int = M.DEFAULT_ITERATIONS) -> DataFrame:
     """How stable each topic's top terms are when LDA is refitted under other seeds.
 
-    For every topic of the first seed's fit and every other seed: the topic of
-    that refit whose top ``top_n`` terms overlap most (Jaccard index) with it.
+    Every topic of the first seed's fit gets a partner of its own in each refit, so that the
+    top ``top_n`` terms of all partners together overlap most (Jaccard index).
     """
     d = discovery_for(spark, tables_dir)
-    base = M.describe_topics(d.model(seeds[0], max_iter=max_iter), d.vocabulary, top_n).select(
-        F.col("topic").alias("base_topic"), "term")
-    base_sizes = base.groupBy("base_topic").agg(F.count("*").alias("nb"))
-    out = None
-    for s in seeds[1:]:
-        other = M.describe_topics(d.model(s, max_iter=max_iter), d.vocabulary, top_n).select(
-            F.col("topic").alias("other_topic"), "term")
-        other_sizes = other.groupBy("other_topic").agg(F.count("*").alias("no"))
-        shared = base.join(other, "term").groupBy("base_topic", "other_topic").agg(
-            F.count("*").alias("shared"))
-        jaccard = (shared.join(base_sizes, "base_topic").join(other_sizes, "other_topic")
-                   .select("base_topic", "other_topic",
-                           (F.col("shared") / (F.col("nb") + F.col("no") - F.col("shared")))
-                           .alias("jaccard")))
-        best = top_per_group(jaccard, ["base_topic"],
-                             [F.col("jaccard").desc(), F.col("other_topic").asc()], 1, "_r").drop("_r")
-        rows = (base_sizes.select("base_topic").join(best, "base_topic", "left")
-                .select(F.lit(s).alias("seed"), "base_topic", "other_topic",
-                        F.coalesce("jaccard", F.lit(0.0)).alias("jaccard")))
-        out = rows if out is None else out.unionByName(rows)
-    return out.select(F.col("seed").cast("int").alias("seed"),
-                      F.col("base_topic").cast("int").alias("topic"),
-                      F.col("other_topic").cast("int").alias("matched_topic"), "jaccard")
+
+    def top_terms(seed: int, name: str) -> DataFrame:
+        terms = M.describe_topics(d.model(seed, max_iter=max_iter), d.vocabulary, top_n)
+        sizes = terms.groupBy("topic").agg(F.count("*").alias(f"n_{name}"))
+        return terms.join(sizes, "topic").select(F.col("topic").alias(name), f"n_{name}", "term")
+
+    base, rows = top_terms(seeds[0], "left"), []
+    for seed in seeds[1:]:
+        overlap = base.join(top_terms(seed, "right"), "term").groupBy("left", "right").agg(
+            (F.count("*") / (F.first("n_left") + F.first("n_right") - F.count("*"))).alias("jaccard"))
+        rows += [(seed, *pair[:3]) for pair in match_topics(overlap, M.DEFAULT_TOPICS) if pair[3]]
+    return spark.createDataFrame(rows, "seed int, topic int, matched_topic int, jaccard double")
+
+
+def topic_similarity(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Cosine ``(left, right, similarity)`` of the term weights of two topic lists, where above 0."""
+    def unit(topics: DataFrame, name: str) -> DataFrame:
+        length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("topic")))
+        return topics.select(F.col("topic").alias(name), "term", (F.col("weight") / length).alias(f"w_{name}"))
+
+    return unit(left, "left").join(unit(right, "right"), "term").groupBy("left", "right").agg(
+        F.least(F.sum(F.col("w_left") * F.col("w_right")), F.lit(1.0)).alias("similarity"))
+
+
+def lda_topic_drift(spark: SparkSession, tables_dir: str, split_year: int = 2020, k: int = M.DEFAULT_TOPICS,
+                    seed: int = 42) -> DataFrame:
+    """Which topics last: those of reports before ``split_year`` linked one to one with those since.
+
+    Both sets are modelled by themselves, each with its own vocabulary.  Reports without a year are left
+    out.  A partner with a low similarity means that a theme faded and another one emerged.  If
+    either set has no word that occurs twice, there are no topics to compare and no rows.
+    """
+    whole = plain_tokens(spark, tables_dir)
+    year, lists = F.col("report_year"), []
+    for name, chosen in (("earlier", year < split_year), ("later", year >= split_year)):
+        part = Discovery(replace(whole, corpus=whole.corpus.where(chosen)))
+        if not part.vocabulary.isEmpty():
+            lists.append(write_table(part.topics(seed, k=k), run_path(spark, "lda_topic_drift", name)))
+        part.release()
+        part.base.tf.unpersist()
+    rows = match_topics(topic_similarity(*lists), k) if len(lists) == 2 else []
+    return spark.createDataFrame(rows, "earlier_topic int, later_topic int, similarity double, linked boolean")
