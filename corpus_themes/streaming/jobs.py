@@ -10,27 +10,27 @@ repeating rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corpus_themes.functions.text import merge_phrases, normalize_text, tokens_from_normalized
-from corpus_themes.operators.weighting import term_frequencies
+from corpus_themes.operators.weighting import term_counts, term_frequencies
 from corpus_themes.plans.curation import apply_changes, deciding_changes
 from corpus_themes.plans.pages import page_texts
 from corpus_themes.plans.scoring import load_corpus, load_pairs, load_stop_words
 from corpus_themes.session import dataset_tag, output_path, run_path
-from corpus_themes.sources.corpus import CORPUS_COLUMNS, PAGE_COLUMNS
+from corpus_themes.sources.corpus import PAGE_COLUMNS, read_text_corpus
 from corpus_themes.sources.ontology import phrase_list, term_topics
 from corpus_themes.sources.tables import stream_table
 from corpus_themes.sources.sinks import path_exists, write_table
-from corpus_themes.streaming.state import VersionedTable
+from corpus_themes.streaming.state import SplitTable
 
 LATE_AFTER_SECONDS = 24 * 3600
 
 # Bumped whenever a streaming plan or its state layout changes, so that a new
 # plan never resumes from an incompatible checkpoint.
-STREAM_PLAN_VERSION = 2
+STREAM_PLAN_VERSION = 3
 
 
 def _place(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
@@ -100,12 +100,12 @@ def start_corpus_merge(spark: SparkSession, tables_dir: str, available_now: bool
     No report text is stored here: the corpus is merged when it is read.
     """
     target, checkpoint = _place(spark, tables_dir, "corpus_merge")
-    decisions = VersionedTable(spark, f"{target}/decisions")
+    decisions = SplitTable(spark, f"{target}/decisions", DECISIONS, "doc_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = decisions.read(batch_id, DECISIONS)
-        known = batch.select("change_id", "doc_id", "op", "changed_at").unionByName(previous)
-        decisions.write(deciding_changes(known), batch_id)
+        new = batch.select("change_id", "doc_id", "op", "changed_at")
+        known = decisions.read(batch_id, decisions.touched(new))
+        decisions.write(deciding_changes(new.unionByName(known)), batch_id)
 
     return _start(stream_table(spark, tables_dir, "report_changes"), checkpoint, handle,
                   available_now), decisions
@@ -115,7 +115,7 @@ def stream_corpus_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current corpus, reports loaded since the last notice included, with the change feed applied."""
     query, decisions = start_corpus_merge(spark, tables_dir)
     _drain(query)
-    merged = apply_changes(load_corpus(spark, tables_dir), decisions.read(schema=DECISIONS))
+    merged = apply_changes(load_corpus(spark, tables_dir), decisions.read())
     return write_table(merged, run_path(spark, "stream_merged_corpus"))
 
 
@@ -123,61 +123,42 @@ def stream_corpus_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def start_term_counts(spark: SparkSession, tables_dir: str, available_now: bool = True):
-    """Keep term counts of the current file versions up to date.
+    """Keep the term frequencies of the current file versions up to date.
 
-    State: the current version of each file and its term frequencies.  A
-    batch computes the frequency rows of files whose current version
-    changed and applies their difference to the counts, so work per batch
-    follows the changed files, not the corpus.
+    State: for each file the load time and text of its current version with its
+    term frequencies, split by file.  A batch reads and writes only the parts that its files
+    belong to, and only new versions are tokenised.
     """
     target, checkpoint = _place(spark, tables_dir, "term_counts")
-    current = VersionedTable(spark, f"{target}/current")
-    doc_tf = VersionedTable(spark, f"{target}/doc_tf")
-    counts = VersionedTable(spark, f"{target}/counts")
+    files = SplitTable(spark, f"{target}/files", "doc_id string, loaded_at timestamp, text string, terms map<string,long>",
+                       "doc_id")
     stop_words = load_stop_words(spark, tables_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
-
-        rows = (batch.select(*CORPUS_COLUMNS).where(F.col("doc_id").endswith(".txt"))
-                .withColumn("text", F.coalesce("text", F.lit(""))))
-        order = Window.partitionBy("doc_id").orderBy(F.col("loaded_at").desc(), F.col("text").desc())
-        best = rows.withColumn("_rn", F.row_number().over(order)).where("_rn = 1").select(
-            "doc_id", "loaded_at", "text")
-        cur = current.read(batch_id, "doc_id string, loaded_at timestamp, text string")
-        old = cur.select("doc_id", F.col("loaded_at").alias("old_at"), F.col("text").alias("old_text"))
-        winners = best.join(old, "doc_id", "left").where(
-            F.col("old_at").isNull() | (F.col("loaded_at") > F.col("old_at"))
-            | ((F.col("loaded_at") == F.col("old_at")) & (F.col("text") > F.col("old_text"))))
-        winners = winners.select("doc_id", "loaded_at", "text").persist()
-        new_tf = term_frequencies(winners.select(
-            "doc_id", tokens_from_normalized(normalize_text("text"), stop_words).alias("tokens")))
-        tf_prev = doc_tf.read(batch_id, "doc_id string, term string, tf long")
-        old_tf = tf_prev.join(winners.select("doc_id"), "doc_id", "left_semi")
-        delta = (new_tf.select("term", F.col("tf").alias("dcf"), F.lit(1).alias("ddf"))
-                 .unionByName(old_tf.select("term", (-F.col("tf")).alias("dcf"), F.lit(-1).alias("ddf")))
-                 .groupBy("term").agg(F.sum("dcf").alias("dcf"), F.sum("ddf").alias("ddf")))
-        prev_counts = counts.read(batch_id, "term string, cf long, df long")
-        updated = (prev_counts.join(delta, "term", "full")
-                   .select("term",
-                           (F.coalesce("cf", F.lit(0)) + F.coalesce("dcf", F.lit(0))).cast("long").alias("cf"),
-                           (F.coalesce("df", F.lit(0)) + F.coalesce("ddf", F.lit(0))).cast("long").alias("df"))
-                   .where(F.col("cf") > 0))
-        counts.write(updated, batch_id)
-        doc_tf.write(tf_prev.join(winners.select("doc_id"), "doc_id", "left_anti").unionByName(
-            new_tf.select("doc_id", "term", "tf")), batch_id)
-        current.write(cur.join(winners.select("doc_id"), "doc_id", "left_anti").unionByName(winners), batch_id)
-        winners.unpersist()
+        rows = read_text_corpus(batch, persist=False).select("doc_id", "loaded_at", "text")
+        known = files.read(batch_id, files.touched(rows))
+        both = rows.withColumn("terms", F.lit(None).cast("map<string,long>")).unionByName(known)
+        # Of equal versions the stored one wins, which has its terms already.
+        newest = Window.partitionBy("doc_id").orderBy(
+            F.desc("loaded_at"), F.desc("text"), F.col("terms").isNull())
+        current = both.withColumn("place", F.row_number().over(newest)).where("place = 1").drop("place")
+        fresh = current.where(F.col("terms").isNull())
+        counted = term_frequencies(fresh.select(
+            "doc_id", tokens_from_normalized(normalize_text("text"), stop_words).alias("tokens"))).groupBy("doc_id").agg(
+            F.map_from_entries(F.collect_list(F.struct("term", "tf"))).alias("counted"))
+        files.write(current.join(counted, "doc_id", "left").select(
+            "doc_id", "loaded_at", "text",
+            F.coalesce("terms", "counted", F.create_map().cast("map<string,long>")).alias("terms")), batch_id)
 
     return _start(stream_table(spark, tables_dir, "report_texts"), checkpoint, handle,
-                  available_now), counts
+                  available_now), files
 
 
 def stream_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus counts and document frequencies kept current as files load."""
-    query, counts = start_term_counts(spark, tables_dir)
+    query, files = start_term_counts(spark, tables_dir)
     _drain(query)
-    return counts.read(schema="term string, cf long, df long")
+    return term_counts(files.read().select("doc_id", F.explode("terms").alias("term", "tf")))
 
 
 # ---------------------------------------------------------------- daily mentions

@@ -117,3 +117,25 @@ def test_merged_corpus_holds_reports_loaded_later(spark, tmp_path):
     assert [r.doc_id for r in ST.stream_corpus_merge(spark, str(tmp_path)).collect()] == ["a.txt"]
     load("b.txt")
     assert sorted(r.doc_id for r in ST.stream_corpus_merge(spark, str(tmp_path)).collect()) == ["a.txt", "b.txt"]
+
+
+def test_small_batch_leaves_other_parts_alone(spark, tmp_path):
+    """Made-up reports: one corrected file arrives after the rest."""
+    def load(rows):
+        spark.createDataFrame(
+            [(doc, 1, 2020, "annual", "en", text, dt.datetime(2024, 1, day)) for doc, text, day in rows],
+            "doc_id string, issuer_id long, report_year int, kind string, lang string, text string, loaded_at timestamp",
+        ).write.mode("append").parquet(str(tmp_path / "report_texts.parquet"))
+
+    spark.createDataFrame([("english", "the")], "list_name string, word string").write.parquet(
+        str(tmp_path / "stop_words.parquet"))
+    load([(f"{i}.txt", f"solar wind word{'abc'[i % 3]}x", 2) for i in range(200)])
+    ST.stream_term_counts(spark, str(tmp_path)).collect()
+    load([("7.txt", "", 3), ("8.txt", "older text", 1), ("7.txt", "", 3)])
+    counts = {r.term: (r.cf, r.df) for r in ST.stream_term_counts(spark, str(tmp_path)).collect()}
+    assert counts["solar"] == (199, 199) and "older" not in counts
+    query, files = ST.start_term_counts(spark, str(tmp_path))
+    query.awaitTermination()
+    versions = list(files.newest().values())
+    assert 1 <= versions.count(max(versions)) <= 2 < versions.count(min(versions))
+    assert files.read().count() == 200
