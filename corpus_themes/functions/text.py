@@ -1,8 +1,8 @@
 """Column expressions of the tokeniser.
 
-All of them are built-in Spark SQL functions (string functions, regular
+They are built-in Spark SQL functions (string functions, regular
 expressions and higher-order array functions), so they run in the executors'
-JVM and never call into Python.
+JVM.  Only the merging of more than a thousand phrases calls into Python.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from corpus_themes.functions.phrases import INDEXED_FROM, join_indexed
+
 # Separators between raw pieces: ASCII white space and ';', ',' and '#'.
 # The no-break space is deliberately not a separator.
 TOKEN_SEPARATORS = "[ \\t\\n\\x0B\\f\\r;,#]"
@@ -99,12 +101,13 @@ def merge_phrases(text: Column | str, phrases: list[tuple[str, str]]) -> Column:
 
     ``phrases`` holds ``(phrase, joined)`` pairs already sorted longest first,
     then in binary order.  Every non-overlapping occurrence is replaced left
-    to right, and later phrases see earlier replacements.  The list is folded
-    over the text with ``aggregate`` so the expression size does not grow
-    with the number of phrases.
+    to right, and later phrases see earlier replacements.  A short list is folded
+    over the text with ``aggregate``; a long one is searched through an index.
     """
     if not phrases:
         return _col(text)
+    if len(phrases) > INDEXED_FROM:
+        return join_indexed(_col(text), phrases)
     pairs = F.array(*[
         F.struct(F.lit(p).alias("phrase"), F.lit(j).alias("joined")) for p, j in phrases
     ])

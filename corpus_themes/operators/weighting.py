@@ -8,7 +8,7 @@ counts, natural log, no length normalisation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpus_themes.operators.indexing import dense_index
@@ -76,6 +76,24 @@ def vocabulary_filter(counts: DataFrame, max_size: int = DEFAULT_MAX_VOCABULARY)
     return top_vocabulary(counts, max_size).select("term")
 
 
+def capped_group_vocabulary(counts: DataFrame, group: str, max_size: int) -> DataFrame:
+    """The rows of each group's ``max_size`` most frequent terms by ``cf`` (ties by term).
+
+    Terms are first counted by frequency and first letters.  The counts tell where the cap
+    falls, and only terms that share both with the last one kept are ranked among themselves, so no
+    task sorts the vocabulary of a whole group.
+    """
+    rows = counts.withColumn("letters", F.left("term", F.lit(4)))
+    cell = [group, "cf", "letters"]
+    before = Window.partitionBy(group).orderBy(F.desc("cf"), "letters").rowsBetween(Window.unboundedPreceding, -1)
+    cells = (rows.groupBy(*cell).agg(F.count("*").alias("n"))
+             .withColumn("room", max_size - F.coalesce(F.sum("n").over(before), F.lit(0)))
+             .where("room > 0").select(*[F.col(c).alias(f"cell_{c}") for c in cell], "room"))
+    same = [F.col(c).eqNullSafe(F.col(f"cell_{c}")) for c in cell]
+    return (rows.join(cells, same).withColumn("place", F.row_number().over(Window.partitionBy(*cell).orderBy("term")))
+            .where("place <= room").select(*counts.columns))
+
+
 def frequent_vocabulary(counts: DataFrame, min_count: int = 2) -> DataFrame:
     """Terms with ``cf >= min_count``, numbered from 0 by ``cf`` desc, term asc."""
     numbered = _number_terms(counts.where(F.col("cf") >= min_count))

@@ -18,7 +18,7 @@ from corpus_themes.functions.text import is_blank, trim_unicode
 from corpus_themes.operators.peers import profile_peers
 from corpus_themes.operators.ranking import rank_by_weight, top_per_group, weight_order
 from corpus_themes.operators.scoring import bounded_broadcast, topic_term_pairs
-from corpus_themes.operators.weighting import DEFAULT_MAX_VOCABULARY
+from corpus_themes.operators.weighting import DEFAULT_MAX_VOCABULARY, capped_group_vocabulary
 from corpus_themes.plans.scoring import plain_tokens, scoring_for
 from corpus_themes.sources.tables import read_table
 
@@ -172,8 +172,6 @@ def per_group_idf_topic_weights(spark: SparkSession, tables_dir: str,
     vocabulary cap only needs a ranking inside groups whose vocabulary
     exceeds it; other groups keep all their terms.
     """
-    from pyspark.sql import Window
-
     sc = scoring_for(spark, tables_dir)
     groups = sc.corpus.select("doc_id", "issuer_id")
     tf = sc.tf.join(groups, "doc_id")
@@ -185,16 +183,15 @@ def per_group_idf_topic_weights(spark: SparkSession, tables_dir: str,
                             ISSUER_BROADCAST_LIMIT)
     small_vocab = _null_safe_join(counts, big.withColumn("_big", F.lit(True)), ["issuer_id"], "left") \
         .where(F.col("_big").isNull()).drop("_big")
-    ranked = _null_safe_join(counts, big, ["issuer_id"], "inner").withColumn(
-        "_r", F.row_number().over(Window.partitionBy("issuer_id").orderBy(
-            F.col("cf").desc(), F.col("term").asc()))).where(F.col("_r") <= max_vocabulary).drop("_r")
-    vocab = small_vocab.unionByName(ranked)
+    capped = capped_group_vocabulary(_null_safe_join(counts, big, ["issuer_id"], "inner"), "issuer_id", max_vocabulary)
+    # Only ontology terms can score.
+    pairs = bounded_broadcast(topic_term_pairs(sc.pairs), 1_000_000)
+    vocab = small_vocab.unionByName(capped).join(pairs.select("term"), "term", "left_semi")
     n_docs = bounded_broadcast(groups.groupBy("issuer_id").agg(F.count("*").alias("n")),
                                ISSUER_BROADCAST_LIMIT)
     idf = _null_safe_join(vocab, n_docs, ["issuer_id"]).select(
         "issuer_id", "term",
         F.log((F.col("n") + 1.0) / (F.col("df") + 1.0)).alias("idf"))
-    pairs = bounded_broadcast(topic_term_pairs(sc.pairs), 1_000_000)
     matched_tf = tf.join(pairs, "term")
     weights = _null_safe_join(matched_tf, idf, ["issuer_id", "term"]).select(
         "issuer_id", "topic", (F.col("tf") * F.col("idf")).alias("weight")).where(F.col("weight") > 0)

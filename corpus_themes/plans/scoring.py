@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_themes.functions import text as T
+from corpus_themes.functions.phrases import found_phrases
 from corpus_themes.operators import scoring as S
 from corpus_themes.operators import weighting as W
 from corpus_themes.session import table_state
 from corpus_themes.sources.corpus import read_text_corpus
 from corpus_themes.sources.ontology import (
-    normalize_ontology_terms, phrase_list, stop_word_list, topic_phrases,
+    all_phrases, normalize_ontology_terms, phrase_list, stop_word_list,
 )
 from corpus_themes.sources.tables import read_table, table_path
 
@@ -314,15 +315,10 @@ def shipped_topic_totals_without_phrases(spark: SparkSession, tables_dir: str) -
 def phrase_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which ontology entries occur in which documents, as plain substrings.
 
-    The bounded list of ``(topic, phrase)`` entries is a literal array
-    filtered per document, so each document is scanned where it lies and no
-    join pairs documents with entries.
+    Each document is searched where it lies; only the phrases found are joined with their topics.
     """
-    entries = topic_phrases(load_pairs(spark, tables_dir))
-    if not entries:
-        return spark.createDataFrame([], "doc_id string, topic string, phrase string")
-    literal = F.array(*[F.struct(F.lit(t).alias("topic"), F.lit(p).alias("phrase")) for t, p in entries])
+    pairs = load_pairs(spark, tables_dir).select("topic", "phrase").distinct()
     norm = plain_tokens(spark, tables_dir).normalized
-    found = F.filter(literal, lambda e: F.col("text").contains(e["phrase"]))
-    hits = norm.select("doc_id", F.explode_outer(found).alias("e")).where(F.col("e").isNotNull())
-    return hits.select("doc_id", F.col("e.topic").alias("topic"), F.col("e.phrase").alias("phrase"))
+    found = norm.select("doc_id", F.explode_outer(found_phrases(F.col("text"), all_phrases(pairs))).alias("phrase"))
+    return (found.where(F.col("phrase").isNotNull()).join(S.bounded_broadcast(pairs, S.BROADCAST_ONTOLOGY_LIMIT), "phrase")
+            .select("doc_id", "topic", "phrase"))

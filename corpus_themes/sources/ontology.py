@@ -18,6 +18,7 @@ ONTOLOGY_VALUE_PATTERN = "^[A-Za-z0-9_ \\t\\n\\r\\f\\x0B&\\-]*\\z"
 
 # Upper bound on side data gathered to the driver (stop lists, phrase lists).
 MAX_SIDE_LIST = 100_000
+MAX_PHRASES = 2_000_000  # tens of MB as a list; executors index it
 
 # A JSON object; braces inside quoted values belong to the value, and a quoted value ends on its line.
 _QUOTED = r'"(?:[^"\\\n]|\\.)*+"'
@@ -132,15 +133,15 @@ def phrase_list(pairs: DataFrame) -> list[tuple[str, str]]:
     """
     rows = _bounded_collect(
         pairs.where(F.col("phrase").contains(" ")).select("phrase").distinct(),
-        "phrase list")
+        "phrase list", MAX_PHRASES)
     phrases = sorted((r["phrase"] for r in rows), key=lambda p: (-len(p), p.encode("utf-8")))
     return [(p, p.replace(" ", "_")) for p in phrases]
 
 
-def topic_phrases(pairs: DataFrame) -> list[tuple[str, str]]:
-    """Distinct ``(topic, phrase)`` entries of an ontology (bounded side data)."""
-    rows = _bounded_collect(pairs.select("topic", "phrase").distinct(), "ontology")
-    return sorted((r["topic"], r["phrase"]) for r in rows)
+def all_phrases(pairs: DataFrame) -> list[str]:
+    """The distinct phrases of an ontology, of one word or several (bounded side data)."""
+    rows = _bounded_collect(pairs.select("phrase").distinct(), "ontology", MAX_PHRASES)
+    return sorted(r["phrase"] for r in rows)
 
 
 def term_topics(pairs: DataFrame) -> dict[str, list[str]]:
