@@ -9,18 +9,20 @@ that only one of two documents has changes one block at most, so the number of
 blocks in which two sketches differ (their Hamming distance) is a lower bound
 of the symmetric difference of the sets.
 
-**Pigeonhole.**  With sizes ``a <= b`` a link allows ``a / 4`` differing
+**Pigeonhole.**  With sizes ``a <= b`` a link allows ``(a + b) / 9`` differing
 shingles at most.  A sketch with more blocks than that must agree with the
-other one in some block.  Sizes fall into bands that grow by a quarter, each with
-its own number of blocks; a link's documents lie in the same band or in
-neighbouring ones, so a document is sketched for its own band and for the one
-below.  Empty blocks say nothing and are left out; spare blocks make up for
-them, and the rare document with more empty blocks than that keeps them all.
+other one in some block.  Sizes fall into bands, each with its own number of blocks; a link's
+documents lie in the same band or in neighbouring ones, so a document is sketched for its own band
+and, if small enough to link there, for the one below.  Empty blocks say nothing and are left out;
+spare blocks make up for them, and the rare document with more empty blocks than that keeps them all.
 
-**Crowds.**  Thanks to the spare blocks, linked documents agree in several blocks.  One of these is
-enough to find them, so each document leaves out as many of its most crowded blocks as it has
-spare ones beyond its empty ones.  Passages that many documents share fill few blocks of each, and
-these are the ones to go.
+**Fewest blocks.**  A document needs one block more than it has differing shingles in any link.  It keeps
+those that hold the most shingles, which few other documents match by chance.  Linked documents rank
+the blocks that they agree in alike, so one of these remains in both.
+
+**Crowds.**  A few blocks beyond that number are kept at first.  Once it is known how many documents hold
+each, every document leaves out as many of its most crowded ones.  Passages that many documents share
+fill few blocks of each, and these are the ones to go.
 
 **Verification.**  Documents that share a block are compared exactly, first with
 the smallest one of the block.  Groups of copies thereby become one class in a
@@ -56,19 +58,11 @@ SKETCH = [f"bits{i}" for i in range(SKETCH_LONGS)]
 SMALL_IDS = 2_000_000  # keys (16 MB) up to which a semi-join side is broadcast
 
 
-def _bands() -> np.ndarray:
-    """Largest set size of each band: 4, then a quarter more each time."""
-    tops = [4]
-    while tops[-1] < 1 << 40:
-        tops.append(max(tops[-1] + 1, tops[-1] * 5 // 4))
-    return np.array(tops)
-
-
-BAND_TOPS = _bands()
+BAND_TOPS = 4 << np.arange(39)  # largest set size of each band
 
 
 def spare_blocks(differing: int) -> int:
-    """Blocks beyond the allowed differences, to make up for empty ones."""
+    """Blocks beyond the allowed differences, to make up for empty and crowded ones."""
     return 5 + differing // 10
 
 
@@ -85,30 +79,35 @@ def sketch_blocks(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lowest bit of a key tells neighbouring bands apart.  Sets of under four
     shingles link with equal sets only and have no blocks.
     """
-    if len(hashes) < 4:
+    size = len(hashes)
+    if size < 4:
         return np.zeros(0, np.uint64), np.zeros(0, np.int8)
-    own = int(np.searchsorted(BAND_TOPS, len(hashes)))
+    own = int(np.searchsorted(BAND_TOPS, size))
+    sketches = [(own, size // 4)]  # band and most differing shingles of a link there
+    if own and size * 4 <= int(BAND_TOPS[own - 1]) * 5:
+        sketches.append((own - 1, (int(BAND_TOPS[own - 1]) + size) // 9))
     keys, extra = [], []
-    for band in {own, max(own - 1, 0)}:
-        differing = int(BAND_TOPS[band]) // 4
-        spare = spare_blocks(differing)
-        n = differing + 1 + spare
+    for band, differing in sketches:
+        spare = spare_blocks(int(BAND_TOPS[band]) // 4)
+        n = int(BAND_TOPS[band]) // 4 + 1 + spare
         spread = mix(hashes + np.uint64(band))
         block = (spread % np.uint64(n)).astype(np.int64)
         order = np.argsort(block)
         block = block[order]
         first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
-        content = np.bitwise_xor.reduceat(spread[order], first)
-        number = block[first]
-        # A link agrees in more blocks than are empty here, unless too many are.
-        needless = spare - (n - len(first))
-        if needless < 0:
+        content, number = np.bitwise_xor.reduceat(spread[order], first), block[first]
+        held = np.diff(first, append=size)
+        needless = len(first) - differing - 1
+        if needless < 0:  # a link may agree in empty blocks only
             full = np.zeros(n, np.uint64)
             full[number] = content
             content, number, needless = full, np.arange(n), 0
         key = mix(content + mix(number.astype(np.uint64) * np.uint64(4096) + np.uint64(band)))
+        crowds = min(needless, spare, 127)
+        if needless > crowds:
+            key = key[np.lexsort((key, held))[needless - crowds:]]
         keys.append(key & ~np.uint64(1) | np.uint64(band & 1))
-        extra.append(np.full(len(key), min(needless, 127), np.int8))
+        extra.append(np.full(len(key), crowds, np.int8))
     return np.concatenate(keys), np.concatenate(extra)
 
 
