@@ -90,6 +90,25 @@ def test_similarity_classes_equal_brute_force(spark, monkeypatch, crowded):
     assert got == brute_classes(texts)
 
 
+def test_linked_sets_keep_a_common_sketch_block():
+    """Whichever blocks crowds make two linked sets leave out, one that they agree in remains."""
+    rng = np.random.default_rng(5)
+    links = 0
+    for i in range(6000):
+        size = int(rng.integers(4, (60, 300, 3000)[i % 3]))
+        left = rng.integers(1, 2**63, size).astype(np.uint64)
+        lost, new = int(rng.integers(0, size // 5 + 2)), int(rng.integers(0, size // 4 + 2))
+        right = np.concatenate([left[lost:], rng.integers(1, 2**63, new).astype(np.uint64)])
+        if 100 * (size - lost) < 80 * (size + new) or len(right) < 4:
+            continue
+        links += 1
+        (a, a_spare), (b, b_spare) = map(similarity_join.sketch_blocks, (left, right))
+        common, at, bt = np.intersect1d(a, b, return_indices=True)
+        bands = [common & np.uint64(1) == bit for bit in (0, 1)]
+        assert any(of.sum() > max(a_spare[at[of]].max(), b_spare[bt[of]].max()) for of in bands if of.any())
+    assert links > 2000
+
+
 def test_copies_that_link_only_through_their_original(spark, monkeypatch):
     """Edited copies of one text, further from each other than the limit, form one class."""
     monkeypatch.setattr(similarity_join, "CROWDED", 4)
