@@ -179,6 +179,8 @@ def test_planted_topics_are_recovered(spark):
     mixture = M.topic_mixture(model, features, 2).groupBy("doc_id").agg(F.sum("weight").alias("s"))
     assert all(math.isclose(r.s, 1.0, abs_tol=1e-6) for r in mixture.collect())
     assert mixture.count() == len(docs)
+    with pytest.raises(ValueError, match="over the limit of 10"):
+        M.topic_mixture(model, features, 2, max_values=10)
 
 
 def test_ontology_values_must_be_strings(spark):
