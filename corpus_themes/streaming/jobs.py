@@ -20,7 +20,7 @@ from corpus_themes.plans.curation import apply_changes, deciding_changes
 from corpus_themes.plans.pages import page_texts
 from corpus_themes.plans.scoring import load_corpus, load_pairs, load_stop_words
 from corpus_themes.session import dataset_tag, output_path, run_path
-from corpus_themes.sources.corpus import PAGE_COLUMNS, read_text_corpus
+from corpus_themes.sources.corpus import CORPUS_COLUMNS, PAGE_COLUMNS, read_text_corpus
 from corpus_themes.sources.ontology import phrase_list, term_topics
 from corpus_themes.sources.tables import stream_table
 from corpus_themes.sources.sinks import path_exists, write_table
