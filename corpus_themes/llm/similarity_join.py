@@ -345,16 +345,21 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     named = sets.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("class"))
-    smallest = named.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("smallest"))
-    return _with_smallest(named, smallest)
+    return _with_smallest(named)
 
 
-def _with_smallest(named: DataFrame, smallest: DataFrame) -> DataFrame:
-    """Attach each class's smallest id; classes may hold a third of all rows, so salted."""
+def _with_smallest(named: DataFrame) -> DataFrame:
+    """Attach each class's smallest id; classes may hold a third of all rows, so salted.
+
+    Only classes of several rows are repeated for the salts.  They are never broadcast: Spark
+    judges their size before they are repeated, and the driver would have to hold them all.
+    """
     salts = 32
+    smallest = named.where("n_shingles > 0").groupBy("class").agg(
+        F.min("doc_id").alias("smallest"), F.count("*").alias("members")).where("members > 1").drop("members")
     left = named.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
     right = smallest.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-    return left.join(right, ["class", "salt"], "left").select(
+    return left.join(right.hint("merge"), ["class", "salt"], "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 

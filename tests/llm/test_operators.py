@@ -134,6 +134,14 @@ def test_exact_copies_in_several_tasks_link_with_an_edited_copy(spark):
     assert len(got) == len(rows) and all(r["component_id"] == r["doc_id"] // 100 * 100 for r in got)
 
 
+def test_smallest_ids_are_not_gathered_on_the_driver(spark):
+    named = spark.range(40).selectExpr("id as doc_id", "id % 30 as n_shingles", "id % 25 as class")
+    found = similarity_join._with_smallest(named)
+    got = {r.doc_id: r.component_id for r in found.collect()}
+    assert got == {i: i if i % 30 == 0 or i in (5, 30) else i % 25 or 25 for i in range(40)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_similarity_classes_of_odd_rows(odd, empty):
     got = Counter(tuple(r) for r in similarity_join.similarity_classes(odd).collect())
     assert got[(6, 1, 6)] == 2 and got[(1, 0, 1)] == 1 and got[(3, 0, 3)] == 1
