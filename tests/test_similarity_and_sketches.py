@@ -182,3 +182,28 @@ def test_clusters_miss_no_pair_at_the_limit(spark):
     want = {(d, root(d), roots.count(root(d))) for d in sets if roots.count(root(d)) > 1}
     frame = spark.createDataFrame(list(sets.items()), "doc_id string, tokens array<string>")
     assert {tuple(r) for r in duplicates.near_clusters(frame).collect()} == want
+
+
+def test_unlike_sets_are_not_compared_token_by_token(spark, monkeypatch):
+    from corpus_themes.operators import similarity
+
+    rng = random.Random(3)
+    sets = {f"d{i:03}": rng.sample(range(330), 100) for i in range(150)}
+    sets["near"] = sets["d000"][:95]
+    big = [rng.sample(range(1000, 9000), 2500) for _ in range(6)]  # alike by chance, with full-width sketches
+    sets |= {f"big{i}": words for i, words in enumerate(big)}
+    # One of these sketches is twice as wide as the other one.
+    sets |= {"even0": list(range(9000, 9790)), "even1": list(range(9000, 9900))}
+    frame = spark.createDataFrame([(d, [f"w{w}" for w in words]) for d, words in sets.items()],
+                                  "doc_id string, tokens array<string>")
+    compared, exact = [], similarity.exact_jaccard
+
+    def counting(pairs, sets):
+        compared.append(pairs.count())
+        return exact(pairs, sets)
+
+    monkeypatch.setattr(similarity, "exact_jaccard", counting)
+    want = {("d000", "near"), ("even0", "even1")}
+    assert {(r.doc_a, r.doc_b) for r in duplicates.near_pairs(frame).collect()} == want
+    assert {(r.cluster_id, r.doc_id) for r in duplicates.near_clusters(frame).collect() if r.cluster_id != r.doc_id} == want
+    assert sum(compared) <= 8
