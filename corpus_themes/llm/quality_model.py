@@ -165,10 +165,11 @@ def log_probabilities(terms: DataFrame, counts: DataFrame) -> DataFrame:
     mask = (1 << _BITS) - 1
     # Unseen characters share what the first order leaves over.
     base = first.groupBy("model").agg(F.max("rest").alias("rest1"))
-    distinct = terms.select(
+    named = terms.select(
         F.when(F.col("model").isin(known), F.col("model")).otherwise(F.lit(POOLED)).alias("model"),
         "gram", "block", "pos")
-    keyed = distinct.select("*", F.shiftright("gram", _BITS).alias("before"), F.col("gram").bitwiseAND(F.lit((1 << 2 * _BITS) - 1)).alias("pair"))
+    # A sequence of many blocks is looked up once.
+    keyed = named.select("model", "gram").distinct().select("*", F.shiftright("gram", _BITS).alias("before"), F.col("gram").bitwiseAND(F.lit((1 << 2 * _BITS) - 1)).alias("pair"))
     keyed = keyed.withColumn("middle", F.shiftright("pair", _BITS)).withColumn("last", F.col("gram").bitwiseAND(F.lit(mask)))
     joined = (keyed.join(third.select("model", "gram", F.col("p").alias("p3")), ["model", "gram"], "left")
               .join(third.groupBy("model", "before").agg(F.max("rest").alias("rest3")), ["model", "before"], "left")
@@ -180,7 +181,8 @@ def log_probabilities(terms: DataFrame, counts: DataFrame) -> DataFrame:
     p1 = F.coalesce("p1", zero) + F.coalesce("rest1", one) / 0x110000
     p2 = F.coalesce("p2", zero) + F.coalesce("rest2", one) * p1
     p3 = F.coalesce("p3", zero) + F.coalesce("rest3", one) * p2
-    return joined.select("block", "pos", F.log(p3).alias("logp"))
+    values = joined.select("model", "gram", F.log(p3).alias("logp"))
+    return named.join(values, ["model", "gram"]).select("block", "pos", "logp")
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:

@@ -340,8 +340,8 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     for further in (_to_central, lambda rows, sketches: _open_pairs(rows, sketches, hashes_of)):
         more = stored(_links(further(_open_blocks(shared, classes), sketches), hashes_of), "links")
         if not more.isEmpty():
-            links = links.unionByName(more)
-            classes = connected_components(links.toDF("src", "dst"))
+            # Classes stand for the links that made them, and need fewer rounds.
+            classes = connected_components(classes.toDF("src", "dst").unionByName(more.toDF("src", "dst")))
 
     named = sets.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("class"))

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from corpus_themes.functions.text import normalize_text
+from corpus_themes.operators import similarity as SIM
 from corpus_themes.operators.ranking import salted_join
 from corpus_themes.plans import approx, discovery, duplicates, reports, scoring
 from corpus_themes.plans.curation import write_text_corpus_files
@@ -207,3 +208,13 @@ def test_unlike_sets_are_not_compared_token_by_token(spark, monkeypatch):
     assert {(r.doc_a, r.doc_b) for r in duplicates.near_pairs(frame).collect()} == want
     assert {(r.cluster_id, r.doc_id) for r in duplicates.near_clusters(frame).collect() if r.cluster_id != r.doc_id} == want
     assert sum(compared) <= 8
+
+
+def test_settled_components_need_no_round(spark, monkeypatch):
+    written, stored = [], SIM.stored
+    monkeypatch.setattr(SIM, "stored", lambda df, label: written.append(label) or stored(df, label))
+    stars = spark.createDataFrame([(5, 1), (7, 1), (9, 2), (2, 2)], "src long, dst long")
+    found = {tuple(r) for r in SIM.connected_components(stars).collect()}
+    assert found == {(1, 1), (5, 1), (7, 1), (2, 2), (9, 2)} and written == ["edges"]
+    chain = spark.createDataFrame([(i + 1, i) for i in range(20)], "src long, dst long")
+    assert {tuple(r) for r in SIM.connected_components(chain).collect()} == {(i, 0) for i in range(21)}
