@@ -2,7 +2,7 @@
 
 Parsing markup is the one step that cannot be written with SQL functions: it
 needs the stack of open elements to know a text node's parent.  It runs as an
-Arrow-batched pandas UDF over Python's standard ``html.parser``; everything
+Arrow-batched UDF over Python's standard ``html.parser``; everything
 after it (visibility filter, cleaning, joining) is built-in Spark functions.
 """
 
@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from corpus_themes.functions.text import HAS_ASCII_LETTER, trim_unicode
@@ -38,6 +38,8 @@ NODES_TYPE = ArrayType(StructType([
     StructField("hidden", BooleanType()),
     StructField("text", StringType()),
 ]))
+ARROW_NODES = pa.list_(pa.struct([("parent", pa.string()), ("hidden", pa.bool_()), ("text", pa.string())]))
+PARSED_CHARS = 1_000_000  # of markup whose nodes are held as Python objects at once
 
 
 class _TextNodes(HTMLParser):
@@ -99,13 +101,22 @@ def parse_text_nodes(html: str | None) -> list[tuple[str | None, bool, str]]:
     return parser.nodes
 
 
-@pandas_udf(NODES_TYPE)
-def text_nodes(html: pd.Series) -> pd.Series:
-    """All text nodes of each page, with parent tag and hidden flag."""
-    return pd.Series([
-        [{"parent": p, "hidden": h, "text": t} for p, h, t in parse_text_nodes(doc)]
-        for doc in html
-    ])
+@arrow_udf(NODES_TYPE)
+def text_nodes(html: pa.Array) -> pa.Array:
+    """All text nodes of each page, with parent tag and hidden flag.
+
+    Nodes become Arrow arrays after every ``PARSED_CHARS`` of markup, since as Python objects
+    they take many times the memory of their text.
+    """
+    parts, pages, held = [], [], 0
+    for page in html:
+        markup = page.as_py()
+        pages.append(parse_text_nodes(markup))
+        held += len(markup or "")
+        if held >= PARSED_CHARS:
+            parts.append(pa.array(pages, ARROW_NODES))
+            pages, held = [], 0
+    return pa.concat_arrays([*parts, pa.array(pages, ARROW_NODES)])
 
 
 def is_visible(node: Column) -> Column:
